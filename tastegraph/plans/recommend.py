@@ -73,20 +73,24 @@ def top_n_all_users(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataF
 def similarity_scores(ratings: DataFrame, profile: DataFrame, by_user: bool) -> DataFrame:
     """``Σ r · s(a, b)`` over profile rows, for co-rated partners ``b``.
 
-    Only pairs with one side among the profile's artists are formed: the left
-    side of the co-rater join is restricted to those artists, so every
-    needed ``s(a, b)`` is computed once as ``(a in profile, b)``.
+    Only pairs that touch a profile artist are formed, and each such pair
+    once: the co-rater join keeps ``a < b`` where either side is a profile
+    artist, the similarity is computed on that triangle and mirrored, and
+    rows are then keyed by their profile side.
     """
     cur = rt.current_ratings(ratings)
     artists = profile.select("artist_id").distinct()
-    left = cur.join(artists, "artist_id", "left_semi").select(
-        "user_id", F.col("artist_id").alias("item_a"), F.col("rating").alias("rating_a"))
-    right = cur.select("user_id", F.col("artist_id").alias("item_b"),
-                       F.col("rating").alias("rating_b"))
-    pairs = salted_self_join(left, right, "user_id",
-                             condition=F.col("item_a") != F.col("item_b"))
-    sims = sim.similarity_from_sums(sim.pair_sums(pairs))
-    cells = sims.select("item_a", "item_b", F.col("similarity"))
+    flagged = (cur.join(artists.withColumn("in_profile", F.lit(True)), "artist_id", "left")
+               .select("user_id", "artist_id", "rating",
+                       F.coalesce("in_profile", F.lit(False)).alias("in_profile")))
+    left = flagged.select("user_id", F.col("artist_id").alias("item_a"),
+                          F.col("rating").alias("rating_a"), F.col("in_profile").alias("p_a"))
+    right = flagged.select("user_id", F.col("artist_id").alias("item_b"),
+                           F.col("rating").alias("rating_b"), F.col("in_profile").alias("p_b"))
+    touching = (F.col("item_a") < F.col("item_b")) & (F.col("p_a") | F.col("p_b"))
+    pairs = salted_self_join(left, right, "user_id", condition=touching)
+    sims = matrices.mirror_triangle(sim.similarity_from_sums(sim.pair_sums(pairs)), "similarity")
+    cells = sims.join(artists.select(F.col("artist_id").alias("item_a")), "item_a", "left_semi")
     if by_user:
         return rec.recommend_per_user(cells, profile, value="similarity")
     return rec.recommend_from_cells(cells, profile, value="similarity")
