@@ -138,22 +138,30 @@ def pair_counts(ratings: DataFrame) -> DataFrame:
                     (F.col("n_items") * (F.col("n_items") + 1) / 2).cast("bigint").alias("n_pairs")))
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketches; the
-# reported bounds (2% and 5%) lie several standard deviations out.
-CATALOGUE_RSD = 0.004
-RATERS_RSD = 0.0125
-
-
-def approx_pair_counts(ratings: DataFrame, rsd: float = CATALOGUE_RSD) -> DataFrame:
-    """``pair_counts`` from a HyperLogLog++ estimate of the catalogue size."""
-    n = F.approx_count_distinct("artist_id", rsd).cast("double")
+# log2 of the number of HyperLogLog buckets. The DataSketches sketches keep
+# an exact list of hashed coupons while a group is small, so small audiences
+# are counted exactly; with 2^14 buckets the standard error of large counts
+# is about 0.8% (the bound asked of raters is 5%), with 2^16 about 0.4% (2%
+# asked of the catalogue size).
+RATERS_LG_K = 14
+CATALOGUE_LG_K = 16
+
+
+def approx_pair_counts(ratings: DataFrame, lg_k: int = CATALOGUE_LG_K) -> DataFrame:
+    """``pair_counts`` from a HyperLogLog estimate of the catalogue size."""
+    n = F.hll_sketch_estimate(F.hll_sketch_agg("artist_id", lg_k)).cast("double")
     return (counted_ratings(ratings).agg(n.alias("n_items"))
             .select("n_items",
                     (F.col("n_items") * F.col("n_items")).alias("n_grid"),
                     (F.col("n_items") * (F.col("n_items") + 1) / 2).alias("n_pairs")))
 
 
-def approx_raters_per_artist(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of each artist's distinct raters."""
-    return (counted_ratings(ratings).groupBy("artist_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("raters")))
+def approx_raters_per_artist(ratings: DataFrame, lg_k: int = RATERS_LG_K) -> DataFrame:
+    """HyperLogLog estimate of each artist's distinct raters.
+
+    The per-artist sketches are built partially in every task and merged
+    after the shuffle, so a popular artist costs one fixed-size sketch per
+    task, never its list of raters.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double")
+    return counted_ratings(ratings).groupBy("artist_id").agg(est.alias("raters"))
