@@ -107,3 +107,8 @@ def approx_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_raters_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based estimate of each artist's distinct raters."""
     return matrices.approx_raters_per_artist(load_ratings(spark, data_dir))
+
+
+def approx_corated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based estimate of every artist pair's shared audience."""
+    return matrices.approx_corated_counts(load_ratings(spark, data_dir))

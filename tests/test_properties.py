@@ -84,6 +84,20 @@ def test_approximations_within_bounds(spark, small_dir):
     assert est.where(F.abs(F.col("raters") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
 
 
+def test_corated_estimates_track_exact_counts(spark, small_dir):
+    est = rating_log.approx_corated_counts(spark, small_dir)
+    exact = rating_log.common_raters(spark, small_dir).where("item_a < item_b")
+    ratings = rt.counted_ratings(rating_log.load_ratings(spark, small_dir))
+    n = ratings.select("artist_id").distinct().count()
+    assert est.count() == n * (n - 1) // 2
+    joined = est.join(exact.select("item_a", "item_b", "n"), ["item_a", "item_b"], "left").fillna(0)
+    sizes = ratings.groupBy("artist_id").agg(F.count_distinct("user_id").alias("s"))
+    bound = (joined.join(sizes.select(F.col("artist_id").alias("item_a"), F.col("s").alias("sa")), "item_a")
+             .join(sizes.select(F.col("artist_id").alias("item_b"), F.col("s").alias("sb")), "item_b"))
+    # The inclusion-exclusion error is a small share of the union.
+    assert bound.where(F.abs(F.col("corated") - F.col("n")) > 0.05 * (F.col("sa") + F.col("sb"))).count() == 0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
