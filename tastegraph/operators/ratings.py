@@ -43,23 +43,51 @@ def counted_ratings(ratings: DataFrame, item_col: str = "artist_id") -> DataFram
     return ratings.where(F.col(item_col).isNotNull() & F.col("rating").isNotNull())
 
 
+# Packing of the "latest wins" order (has a time, time, rating) into one exact
+# decimal(38,0): the time in microseconds, shifted to be positive (0 when
+# absent), times 10^20, plus the rating shifted into [0, 2·10^19).
+_TIME_SHIFT = 300_000_000_000_000_000
+_RATING_SHIFT = "10000000000000000000"
+_SLOT = "100000000000000000000"
+_KEY = "decimal(38,0)"
+
+
+def _dec(text: str) -> Column:
+    return F.lit(text).cast(_KEY)
+
+
+def latest_rating_key(rated_at: Column, rating: Column) -> Column:
+    """An exact number that orders rows as "latest ``rated_at`` wins, null
+    earliest, then the highest rating", so one ``max`` picks the winner.
+
+    A single fixed-width key keeps the aggregate a hash aggregate (``max`` of
+    a struct would force a sort-based one).
+    """
+    t = F.coalesce(F.unix_micros(rated_at) + F.lit(_TIME_SHIFT + 1), F.lit(0)).cast(_KEY)
+    return t * _dec(_SLOT) + (rating.cast(_KEY) + _dec(_RATING_SHIFT))
+
+
+def unpack_latest_key(key: Column) -> tuple[Column, Column]:
+    """``(rating, rated_at)`` back from ``latest_rating_key``."""
+    low = F.pmod(key, _dec(_SLOT))
+    rating = (low - _dec(_RATING_SHIFT)).cast("bigint")
+    t = ((key - low) / _dec(_SLOT)).cast("bigint")
+    rated_at = F.when(t > 0, F.timestamp_micros(t - F.lit(_TIME_SHIFT + 1)))
+    return rating, rated_at
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, artist_id): the latest ``rated_at`` wins.
 
     A null ``rated_at`` counts as earlier than any time; among rows tied on
-    time the highest rating wins. Implemented as one hash aggregate with
-    ``max(struct(...))`` so it partially aggregates before the shuffle and
-    never sorts a whole group.
+    time the highest rating wins. One hash aggregate of ``max`` over a packed
+    key: it partially aggregates before the shuffle and never sorts a group.
     """
     rated = counted_ratings(ratings)
-    has_time = F.col("rated_at").isNotNull()
-    latest = F.max(F.struct(has_time.alias("has_time"),
-                            F.col("rated_at").alias("rated_at"),
-                            F.col("rating").alias("rating"))).alias("latest")
-    return (rated.groupBy("user_id", "artist_id").agg(latest)
-            .select("user_id", "artist_id",
-                    F.col("latest.rating").alias("rating"),
-                    F.col("latest.rated_at").alias("rated_at")))
+    best = (rated.groupBy("user_id", "artist_id")
+            .agg(F.max(latest_rating_key(F.col("rated_at"), F.col("rating"))).alias("k")))
+    rating, rated_at = unpack_latest_key(F.col("k"))
+    return best.select("user_id", "artist_id", rating.alias("rating"), rated_at.alias("rated_at"))
 
 
 def listeners_frame(spark_or_df, user_ids: Iterable[int] | DataFrame) -> DataFrame:
