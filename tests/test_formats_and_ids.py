@@ -172,3 +172,29 @@ def test_packing_law_and_sequence_files(spark, scratch):
     cooc = matrices.cooccurrence(unpacked.where("valid"))
     direct = matrices.cooccurrence(ingest_rating_lines(df).where("valid"))
     assert sorted(cooc.collect()) == sorted(direct.collect())
+
+
+def test_text_files_round_trip(spark, scratch):
+    from tastegraph.sources.text_files import read_matrix_files, read_rating_files, read_text_lines
+    os.makedirs(f"{scratch}/in")
+    # Made-up upload files, one with CRLF endings and a comment line.
+    with open(f"{scratch}/in/a.tsv", "w") as fh:
+        fh.write("1\t9\t10\r\n# header\r\n1\t10\t21\r\n")
+    with open(f"{scratch}/in/b.tsv", "w") as fh:
+        fh.write("2\t9\t20\n2\t10\t41\nbad\n")
+    lines = sorted((os.path.basename(r.path), r.line_no, r.line)
+                   for r in read_text_lines(spark, f"{scratch}/in").collect())
+    # The text reader ends lines at LF or CRLF, so no CR is left behind.
+    assert lines == [("a.tsv", 1, "1\t9\t10"), ("a.tsv", 2, "# header"), ("a.tsv", 3, "1\t10\t21"),
+                     ("b.tsv", 1, "2\t9\t20"), ("b.tsv", 2, "2\t10\t41"), ("b.tsv", 3, "bad")]
+    ratings = read_rating_files(spark, f"{scratch}/in").where("valid")
+    w = matrices.cooccurrence(ratings)
+    rows = matrices.matrix_rows(w, "weight")
+    from tastegraph.sinks.text import cells_line
+    text = rows.select("item_a", cells_line(F.col("item_a"), F.col("entries"), "\t", "item_b",
+                                            "weight").alias("line"))
+    write_lines(text, f"{scratch}/w", order=[F.col("item_a")])
+    back, bad = read_matrix_files(spark, f"{scratch}/w")
+    assert bad.count() == 0
+    assert sorted((r.item_a, r.item_b, r.weight) for r in back.collect()) == sorted(
+        (r.item_a, r.item_b, r.weight) for r in w.collect())
