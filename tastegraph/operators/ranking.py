@@ -10,6 +10,8 @@ Only one row per partition ever meets in a single task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,9 +37,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably so later reads see the same rows."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    Later reads see the same rows (no recomputation, so nondeterministic tags
+    stay fixed) and a lost executor cannot force a recomputation from the
+    source. Unlike ``checkpoint()``, the Parquet copy keeps size statistics,
+    so joins on it can still be planned as broadcasts.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dense_index(df: DataFrame, order: list[Column], index_col: str = "index",

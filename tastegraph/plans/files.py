@@ -228,8 +228,10 @@ def item_vectors_to_pearson_rows(spark: SparkSession, data_dir: str) -> DataFram
     out = run_folder(spark, "item_vectors_to_pearson_rows")
     write_table(bad.select("line_id"), f"{out}/quarantine")
     last = F.max(F.struct("line_id", "position", "rating"))
-    cur = (cells.groupBy("artist_id", "user_id").agg(last.alias("l"))
-           .select("user_id", "artist_id", F.col("l.rating").alias("rating")))
+    # Parsing long artist lines costs more than storing their cells, and the
+    # cells feed three branches (co-rated pairs, diagonal, catalogue).
+    cur = stable(cells.groupBy("artist_id", "user_id").agg(last.alias("l"))
+                 .select("user_id", "artist_id", F.col("l.rating").alias("rating")))
     result = stable(pearson_all_pairs_from(cur, order=F.col("item").cast("string")))
     rows = (result.groupBy("item_a")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("item_b").cast("string").alias("k"),
