@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastegraph.functions import floor_half_sum
 from tastegraph.operators.matrices import rating_cells
 from tastegraph.operators.ranking import dense_index, top_n, top_n_per_group
-from tastegraph.operators.skew import salted_self_join
+from tastegraph.operators.skew import salted_join
 
 
 def profile_weights(profile: DataFrame, by_user: bool = False) -> DataFrame:
@@ -73,7 +73,10 @@ def recommend_per_user(cells: DataFrame, profiles: DataFrame, value: str = "weig
     """Each listener scored alone against model cells, rated artists removed."""
     weights = profile_weights(profiles, by_user=True).select(
         "user_id", F.col("artist_id").alias("item_a"), "profile_weight")
-    scores = (weights.join(cells, "item_a")
+    model = cells.select("item_a", "item_b", value)
+    # A popular artist appears in many profiles; its rows are salted so its
+    # profile rows times its model row do not land in one task.
+    scores = (salted_join(weights, model, "item_a")
               .groupBy("user_id", F.col("item_b").alias("artist_id"))
               .agg(F.sum(F.col("profile_weight") * F.col(value)).alias("score")))
     return exclude_rated(scores, profiles, by_user=True)
@@ -97,7 +100,7 @@ def cooccurrence_scores(ratings: DataFrame, profile: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("copies") * F.col("profile_weight")).alias("left_weight")))
     right = cells.select("user_id", F.col("artist_id").alias("item_b"),
                          F.col("rating").alias("rating_b"), F.col("copies").alias("copies_b"))
-    pairs = salted_self_join(left, right, "user_id")
+    pairs = salted_join(left, right, "user_id")
     term = (F.col("left_weight") * F.col("copies_b")
             * floor_half_sum(F.col("rating_a"), F.col("rating_b")))
     return pairs.groupBy(F.col("item_b").alias("artist_id")).agg(F.sum(term).alias("score"))

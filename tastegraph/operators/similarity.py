@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tastegraph.functions import centred_moments, guarded_pearson
 from tastegraph.operators.matrices import mirror_triangle
-from tastegraph.operators.skew import salted_self_join
+from tastegraph.operators.skew import salted_join
 
 
 def corated_item_pairs(current: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def corated_item_pairs(current: DataFrame) -> DataFrame:
                         F.col("rating").alias("rating_a"))
     right = cells.select("user_id", F.col("artist_id").alias("item_b"),
                          F.col("rating").alias("rating_b"))
-    pairs = salted_self_join(left, right, "user_id",
-                             condition=F.col("item_a") < F.col("item_b"))
+    pairs = salted_join(left, right, "user_id",
+                        condition=F.col("item_a") < F.col("item_b"))
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 

@@ -1,12 +1,14 @@
-"""Self-joins on a key that may be heavily skewed.
+"""Equi-joins on a key that may be heavily skewed.
 
-Co-occurrence and co-rating both join a listener's cells with themselves, so
-a listener who rated a large share of the catalogue produces a quadratic block
-of pairs inside one join key. ``salted_self_join`` finds such hot keys with a
-bounded top-K aggregate, splits the left side of each hot key into buckets and
-replicates only the hot keys' right side, so the block is spread over many
-tasks instead of one. Keys below the threshold take the plain equi-join path;
-AQE's skew-join splitting remains enabled as a second line of defence.
+Co-occurrence and co-rating join a listener's cells with themselves, so a
+listener who rated a large share of the catalogue produces a quadratic block
+of pairs inside one join key; scoring joins every profile row of a popular
+artist with that artist's whole model row. ``salted_join`` finds hot keys of
+the left side with a bounded top-K aggregate, splits each hot key's left rows
+into buckets and replicates only the hot keys' right rows, so the block is
+spread over many tasks instead of one. Keys below the threshold take the
+plain equi-join path; AQE's skew-join splitting remains enabled as a second
+line of defence.
 """
 
 from __future__ import annotations
@@ -38,12 +40,16 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
     return top.select(F.col(key), buckets.alias("__buckets"))
 
 
-def salted_self_join(left: DataFrame, right: DataFrame, key: str,
-                     condition: Column | None = None,
+def salted_join(left: DataFrame, right: DataFrame, key: str,
+                condition: Column | None = None,
                      hot_rows: int = DEFAULT_HOT_ROWS,
                      salt_cols: list[str] | None = None) -> DataFrame:
     """Inner join ``left`` and ``right`` on ``key``, splitting hot keys.
 
+    Hot keys are those with many rows on the left; their right rows are
+    copied once per bucket, so put the side whose rows repeat per key on the
+    left.
+
     ``left`` and ``right`` must have disjoint column names apart from ``key``
     (the output keeps one ``key`` column). ``condition`` is an extra predicate
     over the two sides' columns. ``salt_cols`` are left-side columns hashed to

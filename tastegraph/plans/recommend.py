@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.operators import matrices, ratings as rt, recommend as rec, similarity as sim
 from tastegraph.operators.ranking import stable
-from tastegraph.operators.skew import salted_self_join
+from tastegraph.operators.skew import salted_join
 from tastegraph.plans.rating_log import listener_set, load_ratings
 from tastegraph.session import read_table, run_folder
 from tastegraph.sinks.text import write_lines
@@ -88,7 +88,7 @@ def similarity_scores(ratings: DataFrame, profile: DataFrame, by_user: bool) ->
     right = flagged.select("user_id", F.col("artist_id").alias("item_b"),
                            F.col("rating").alias("rating_b"), F.col("in_profile").alias("p_b"))
     touching = (F.col("item_a") < F.col("item_b")) & (F.col("p_a") | F.col("p_b"))
-    pairs = salted_self_join(left, right, "user_id", condition=touching)
+    pairs = salted_join(left, right, "user_id", condition=touching)
     sims = matrices.mirror_triangle(sim.similarity_from_sums(sim.pair_sums(pairs)), "similarity")
     cells = sims.join(artists.select(F.col("artist_id").alias("item_a")), "item_a", "left_semi")
     if by_user:

@@ -120,8 +120,8 @@ def test_listener_filter_reaches_the_scan(spark, small_dir):
     assert os.path.basename(small_dir) in plan
 
 
-def test_salted_self_join_spreads_a_hot_listener(spark):
-    from tastegraph.operators.skew import hot_keys, salted_self_join
+def test_salted_join_spreads_a_hot_listener(spark):
+    from tastegraph.operators.skew import hot_keys, salted_join
     # Made-up ratings: listener 1 holds most rows, the others a few each.
     rows = [(1, a, a % 7) for a in range(300)] + [(u, a, 1) for u in range(2, 40) for a in range(3)]
     df = spark.createDataFrame(rows, "user_id bigint, artist_id bigint, rating bigint")
@@ -129,7 +129,7 @@ def test_salted_self_join_spreads_a_hot_listener(spark):
     right = df.select("user_id", F.col("artist_id").alias("b"), F.col("rating").alias("rb"))
     hot = {r["user_id"]: r["__buckets"] for r in hot_keys(left, "user_id", hot_rows=50).collect()}
     assert hot == {1: 6}
-    salted = salted_self_join(left, right, "user_id", F.col("a") <= F.col("b"), hot_rows=50)
+    salted = salted_join(left, right, "user_id", F.col("a") <= F.col("b"), hot_rows=50)
     plain = left.join(right, "user_id").where(F.col("a") <= F.col("b"))
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     per_bucket = (left.join(F.broadcast(hot_keys(left, "user_id", hot_rows=50)), "user_id")
