@@ -198,3 +198,17 @@ def test_text_files_round_trip(spark, scratch):
     assert bad.count() == 0
     assert sorted((r.item_a, r.item_b, r.weight) for r in back.collect()) == sorted(
         (r.item_a, r.item_b, r.weight) for r in w.collect())
+
+
+def test_similarity_text_layouts(spark, scratch):
+    from tastegraph.operators import ratings as rt, similarity as sim
+    # Made-up ratings giving one pair with similarity 0.5 and constant items.
+    rows = [(1, 9, 10), (1, 10, 21), (1, 100, 50), (2, 9, 20), (2, 10, 41), (2, 100, 50),
+            (3, 9, 30), (3, 10, 31)]
+    df = spark.createDataFrame(rows, "user_id bigint, artist_id bigint, rating bigint")
+    sims = sim.pearson_corated(rt.current_ratings(df.withColumn("rated_at", F.lit(None).cast("timestamp"))))
+    text = F.format_string("(%d, %d)\t%.6f", "item_a", "item_b", F.bround("similarity", 6))
+    write_lines(sims, f"{scratch}/pairs", text, order=[F.col("item_a"), F.col("item_b")])
+    parts = sorted(p for p in os.listdir(f"{scratch}/pairs") if p.startswith("part-"))
+    lines = [ln for p in parts for ln in open(f"{scratch}/pairs/{p}").read().splitlines()]
+    assert lines == ["(9, 10)\t0.500000", "(9, 100)\t0.000000", "(10, 100)\t0.000000"]
