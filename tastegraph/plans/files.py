@@ -25,9 +25,11 @@ from tastegraph.sources.rating_text import (
     unpack_rating_packs as unpack_records,
     valid_ratings,
 )
+from tastegraph.sources.text_files import read_text_lines, with_line_ids
 from tastegraph.sources.vector_lines import (
     parse_artist_vector_lines,
     parse_matrix_lines,
+    parse_similarity_lines,
     parse_user_vector_lines,
 )
 
@@ -221,17 +223,14 @@ def user_vectors_to_pearson_pairs(spark: SparkSession, data_dir: str) -> DataFra
     return sims
 
 
-def item_vectors_to_pearson_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson similarity of every artist pair (ids compared as text) from
-    stored artist vector lines, written as one line per artist."""
+def _pearson_rows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """All-pairs similarity from artist vector lines; writes the quarantine
+    and the similarity rows under ``out`` and returns the pairs."""
     cells, bad = parse_artist_vector_lines(_lines(spark, data_dir, "artist_vector_lines"))
-    out = run_folder(spark, "item_vectors_to_pearson_rows")
     write_table(bad.select("line_id"), f"{out}/quarantine")
     last = F.max(F.struct("line_id", "position", "rating"))
-    # Parsing long artist lines costs more than storing their cells, and the
-    # cells feed three branches (co-rated pairs, diagonal, catalogue).
-    cur = stable(cells.groupBy("artist_id", "user_id").agg(last.alias("l"))
-                 .select("user_id", "artist_id", F.col("l.rating").alias("rating")))
+    cur = (cells.groupBy("artist_id", "user_id").agg(last.alias("l"))
+           .select("user_id", "artist_id", F.col("l.rating").alias("rating")))
     result = stable(pearson_all_pairs_from(cur, order=F.col("item").cast("string")))
     rows = (result.groupBy("item_a")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("item_b").cast("string").alias("k"),
@@ -241,6 +240,34 @@ def item_vectors_to_pearson_rows(spark: SparkSession, data_dir: str) -> DataFram
     return result
 
 
+def item_vectors_to_pearson_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson similarity of every artist pair (ids compared as text) from
+    stored artist vector lines, written as one line per artist."""
+    return _pearson_rows(spark, data_dir, run_folder(spark, "item_vectors_to_pearson_rows"))
+
+
+def similarity_file_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the pooled profiles against stored similarity rows.
+
+    The similarity rows are the text the all-pairs job writes from the
+    artist vector lines (one triangle, ids compared as text). They are read
+    back, mirrored to both directions (the diagonal once), and every profile
+    row (a, r) adds ``r · s(a, b)`` to each neighbour ``b`` outside the
+    profile. Zero similarities count, so every catalogue artist outside the
+    profile that shares a row with a profile artist is scored.
+    """
+    out = run_folder(spark, "similarity_file_recommendations")
+    _pearson_rows(spark, data_dir, out)
+    lines = with_line_ids(read_text_lines(spark, f"{out}/rows"))
+    cells, bad = parse_similarity_lines(lines)
+    write_table(bad, f"{out}/quarantine_rows")
+    both = cells.select("item_a", "item_b", "similarity").unionByName(
+        cells.where(F.col("item_a") != F.col("item_b"))
+        .select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "similarity"))
+    profile = profile_rows(load_profiles(spark, data_dir))
+    return rec.recommend_from_cells(both, profile, value="similarity").select("artist_id", "score")
+
+
 # -- recommendation from files -------------------------------------------------
 
 def files_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,37 @@ def latest_matrix_cells(lines: DataFrame) -> DataFrame:
     latest = good.groupBy("item_a").agg(F.max("line_id").alias("line_id"))
     kept = good.join(latest, ["item_a", "line_id"], "left_semi")
     return _explode_matrix_cells(kept).select("item_a", "position", "item_b", "weight")
+
+
+def parse_similarity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``artist␣artist,similarity⇥…``: similarity rows as the all-pairs job
+    writes them (decimal or exponent notation for the value).
+
+    Returns ``(cells, quarantine)`` with cells ``line_id, position, item_a,
+    item_b, similarity``.
+    """
+    text = rstrip_ws("line")
+    has_space = F.instr(text, " ") > 0
+    key = F.when(has_space, digits_to_long(F.substring_index(text, " ", 1)))
+    rest = text.substr(F.instr(text, " ") + 1, F.length(text))
+    cells = F.when(has_space, split_fields(rest, "\t")).otherwise(F.array().cast("array<string>"))
+
+    def one(cell: Column) -> Column:
+        parts = split_fields(cell, ",")
+        ok = F.size(parts) == 2
+        value = F.get(parts, 1)
+        number = F.when(value.rlike("^-?[0-9]+(\\.[0-9]+)?([eE]-?[0-9]+)?$"), value.try_cast("double"))
+        return F.struct(F.when(ok, digits_to_long(F.get(parts, 0))).alias("k"),
+                        F.when(ok, number).alias("v"))
+
+    parsed_cells = F.transform(cells, one)
+    good = (key.isNotNull() & (F.size(cells) > 0)
+            & F.forall(parsed_cells, lambda c: c["k"].isNotNull() & c["v"].isNotNull()))
+    tagged = lines.select("line_id", "line", key.alias("item_a"), parsed_cells.alias("__cells"),
+                          good.alias("__good"))
+    quarantine = tagged.where(~F.col("__good")).select("line_id", "line")
+    parsed = (tagged.where("__good")
+              .select("line_id", "item_a", F.posexplode("__cells").alias("pos", "cell"))
+              .select("line_id", (F.col("pos") + 1).cast("bigint").alias("position"), "item_a",
+                      F.col("cell.k").alias("item_b"), F.col("cell.v").alias("similarity")))
+    return parsed, quarantine

@@ -212,3 +212,13 @@ def test_similarity_text_layouts(spark, scratch):
     parts = sorted(p for p in os.listdir(f"{scratch}/pairs") if p.startswith("part-"))
     lines = [ln for p in parts for ln in open(f"{scratch}/pairs/{p}").read().splitlines()]
     assert lines == ["(9, 10)\t0.500000", "(9, 100)\t0.000000", "(10, 100)\t0.000000"]
+
+
+def test_similarity_lines(spark):
+    from tastegraph.sources.vector_lines import parse_similarity_lines
+    # Made-up similarity rows, including exponent notation and broken cells.
+    lines = lines_frame(spark, ["9 9,1.0\t10,0.5\t7,-0.25\r", "10 10,1.0E-5", "7 8,x", "8\t8,1.0"])
+    cells, bad = parse_similarity_lines(lines)
+    got = sorted((r.item_a, r.item_b, r.similarity) for r in cells.collect())
+    assert got == [(9, 7, -0.25), (9, 9, 1.0), (9, 10, 0.5), (10, 10, 1.0e-5)]
+    assert sorted(r.line_id for r in bad.collect()) == [3, 4]
