@@ -9,7 +9,7 @@ name's first position is found with one hash aggregate (``min`` of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.ranking import dense_index
@@ -46,7 +46,7 @@ def _lookup(df: DataFrame, dictionary: DataFrame, name_col: str, id_col: str) ->
     return df.join(d, name_col, "left")
 
 
-def _require(col: str, what: str, shown: str) -> F.Column:
+def _require(col: str, what: str, shown: str) -> Column:
     return F.when(F.col(col).isNull(),
                   F.raise_error(F.concat(F.lit(f"{what} missing from the id dictionary: "),
                                          F.col(shown).cast("string")))
