@@ -222,3 +222,14 @@ def test_similarity_lines(spark):
     got = sorted((r.item_a, r.item_b, r.similarity) for r in cells.collect())
     assert got == [(9, 7, -0.25), (9, 9, 1.0), (9, 10, 0.5), (10, 10, 1.0e-5)]
     assert sorted(r.line_id for r in bad.collect()) == [3, 4]
+
+
+def test_missing_names_and_ids_fail(spark):
+    import pytest
+    edges, _ = parse_edge_lines(lines_frame(spark, ["oak elm", "elm ash"]))
+    partial = spark.createDataFrame([("oak", 0), ("elm", 1)], "name string, id bigint")
+    with pytest.raises(Exception, match="missing from the id dictionary"):
+        ids.encode_edges(edges, partial).collect()
+    encoded = spark.createDataFrame([(1, 7, 0)], "line_id bigint, src_id bigint, dst_id bigint")
+    with pytest.raises(Exception, match="missing from the id dictionary"):
+        ids.decode_edges(encoded, partial).collect()
