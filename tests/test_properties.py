@@ -136,3 +136,14 @@ def test_salted_join_spreads_a_hot_listener(spark):
                   .select(F.pmod(F.xxhash64("a", "ra"), F.col("__buckets")).alias("s"))
                   .groupBy("s").count().collect())
     assert len(per_bucket) == 6 and max(r["count"] for r in per_bucket) < 300
+
+
+def test_exploding_vectors_gives_back_the_ratings(spark, small_dir):
+    ratings = rt.counted_ratings(rating_log.load_ratings(spark, small_dir)).select(
+        "user_id", "artist_id", "rating")
+    users = matrices.explode_vectors(matrices.user_vectors(ratings), "user_id")
+    assert users.select("user_id", "artist_id", "rating").exceptAll(ratings).count() == 0
+    assert ratings.exceptAll(users.select("user_id", "artist_id", "rating")).count() == 0
+    items = matrices.explode_vectors(matrices.item_vectors(ratings), "artist_id")
+    assert items.select("user_id", "artist_id", "rating").exceptAll(ratings).count() == 0
+    assert ratings.exceptAll(items.select("user_id", "artist_id", "rating")).count() == 0
