@@ -55,11 +55,12 @@ def write_id_dictionary(dictionary: DataFrame, path: str) -> None:
     last = dictionary.agg(F.max("id").alias("m")).first()["m"]
     entry = F.regexp_replace(F.to_json(F.create_map(F.col("name"), F.col("id"))), "^\\{|\\}$", "")
     sep = F.when(F.col("id") == F.lit(last), F.lit("")).otherwise(F.lit(","))
-    body = dictionary.select(F.col("id").cast("double").alias("k"),
+    body = dictionary.select(F.lit(1).alias("section"), F.col("id").alias("k"),
                              F.concat(entry, sep).alias("value"))
     spark = dictionary.sparkSession
-    ends = spark.createDataFrame([(float("-inf"), "{"), (float("inf"), "}")], "k double, value string")
-    body.unionByName(ends).orderBy("k").select("value").write.mode("errorifexists").text(path)
+    ends = spark.createDataFrame([(0, 0, "{"), (2, 0, "}")], "section int, k bigint, value string")
+    (body.unionByName(ends).orderBy("section", "k").select("value")
+     .write.mode("errorifexists").text(path))
 
 
 def write_sequence_documents(packs: DataFrame, path: str) -> None:
