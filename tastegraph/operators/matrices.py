@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tastegraph.functions import floor_half_sum
 from tastegraph.operators.grid import BROADCAST_CATALOGUE_ROWS, triangle_grid
 from tastegraph.operators.ratings import counted_ratings
-from tastegraph.operators.skew import salted_join
+from tastegraph.operators.skew import hot_keys, salted_join
 
 
 def user_vectors(ratings: DataFrame) -> DataFrame:
@@ -91,8 +91,11 @@ def cooccurrence_triangle(ratings: DataFrame) -> DataFrame:
     every ordered combination of the listener's ratings of the artist.
     """
     left, right = _cell_sides(rating_cells(ratings))
+    # Rows per listener bound cells per listener; counting them needs no
+    # second pass of the cell aggregate.
+    hot = hot_keys(counted_ratings(ratings).select("user_id"), "user_id")
     pairs = salted_join(left, right, "user_id",
-                        condition=F.col("item_a") <= F.col("item_b"))
+                        condition=F.col("item_a") <= F.col("item_b"), hot=hot)
     term = (F.col("copies_a") * F.col("copies_b")
             * floor_half_sum(F.col("rating_a"), F.col("rating_b")))
     return pairs.groupBy("item_a", "item_b").agg(F.sum(term).alias("weight"))
@@ -123,8 +126,9 @@ def common_raters(ratings: DataFrame) -> DataFrame:
     raters = (counted_ratings(ratings).select("user_id", "artist_id").distinct())
     left = raters.select("user_id", F.col("artist_id").alias("item_a"))
     right = raters.select("user_id", F.col("artist_id").alias("item_b"))
+    hot = hot_keys(counted_ratings(ratings).select("user_id"), "user_id")
     pairs = salted_join(left, right, "user_id",
-                        condition=F.col("item_a") <= F.col("item_b"))
+                        condition=F.col("item_a") <= F.col("item_b"), hot=hot)
     return (pairs.groupBy("item_a", "item_b")
             .agg(F.sort_array(F.collect_list("user_id")).alias("users"))
             .select("item_a", "item_b", "users", F.size("users").cast("bigint").alias("n")))

@@ -43,7 +43,8 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
 def salted_join(left: DataFrame, right: DataFrame, key: str,
                 condition: Column | None = None,
                 hot_rows: int = DEFAULT_HOT_ROWS,
-                salt_cols: list[str] | None = None) -> DataFrame:
+                salt_cols: list[str] | None = None,
+                hot: DataFrame | None = None) -> DataFrame:
     """Inner join ``left`` and ``right`` on ``key``, splitting hot keys.
 
     Hot keys are those with many rows on the left; their right rows are
@@ -54,9 +55,10 @@ def salted_join(left: DataFrame, right: DataFrame, key: str,
     (the output keeps one ``key`` column). ``condition`` is an extra predicate
     over the two sides' columns. ``salt_cols`` are left-side columns hashed to
     pick a bucket; the bucket choice is deterministic, so a retried task
-    produces the same rows.
+    produces the same rows. ``hot`` may give the hot keys (as ``hot_keys``
+    returns them) when they are cheaper to count on an upstream frame.
     """
-    hot = F.broadcast(hot_keys(left, key, hot_rows))
+    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, hot_rows))
     lcols = [c for c in left.columns if c != key]
     salt_src = salt_cols or lcols
     lh = left.join(hot, key, "left")
