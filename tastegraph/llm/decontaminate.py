@@ -97,8 +97,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_c
 
     known = stable(_fingerprints(tests, window, short).select(F.explode("prints").alias("print"))
                    .distinct().withColumn("known", F.lit(True)))
-    prints = _fingerprints(texts, window, short).select(
-        "row", "id", F.size("words").alias("n_words"), F.explode_outer("prints").alias("print"))
+    prints = (_fingerprints(texts, window, short).select("row", "id", F.size("words").alias("n_words"), "prints")
+              .select("row", "id", "n_words", F.explode_outer("prints").alias("print")))
     marked = stable(prints.join(known, "print", "left").groupBy("row", "id", "n_words")
                     .agg(F.coalesce(F.max("known"), F.lit(False)).alias("suspect")))
 
@@ -107,7 +107,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_c
     suspects = marked.where("suspect").select("row")
     hits = stable(docs.select(row, F.col(text_col).alias("text")).join(suspects, "row", "left_semi")
                   .select("row", words(F.col("text")).alias("words"))
-                  .select("row", F.explode(_windows(lengths)).alias("w")).select("row", "w.*")
+                  .select("row", F.explode_outer(_windows(lengths)).alias("w")).select("row", "w.*")
                   .join(passages.select("window").distinct(), "window", "left_semi"))
     hit_words = (hits.select("row", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("word"))
                  .distinct().groupBy("row").agg(F.count(F.lit(1)).alias("n_hit")))

@@ -10,78 +10,100 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.ranking import stable
 
-SPACES = r"[\x20\x09-\x0D]+"
+# Tokens end at white space and where signs other than stops follow a word.
+BREAKS = r"[\x20\n]|(?=[!#$%&*|])(?<![!#$%&*|\x20\n])"
+# A token speaks for or against a domain if the log ratio of its frequencies
+# there and overall, times the root of its number of training texts, reaches this.
+LEAST_GAIN = 10.0
 
 
-def _tokens(text: Column) -> Column:
-    """The text's distinct words, and how many of its words are distinct, in
-    eighths, as a token of its own."""
-    words = F.split(F.coalesce(text, F.lit("")), SPACES)
-    distinct = F.array_distinct(words)
-    variety = F.floor(8 * F.size(distinct) / F.size(words)).cast("string")
-    return F.concat(distinct, F.array(F.concat(F.lit(" distinct "), variety)))
+def _variety(tokens: str) -> Column:
+    """What part of the tokens is distinct, in eighths, as a token of its own."""
+    return F.concat(F.lit(" distinct "), F.floor(8 * F.size(F.array_distinct(tokens)) / F.size(tokens)).cast("string"))
 
 
-def _seen(token: Column) -> Column:
-    """A word that ends in signs other than a stop or comma counts as those
-    signs, any other word as itself."""
-    end = F.right(token, F.lit(2))
-    return F.when(end.rlike(r"[^\p{L}\p{N}.,]$"), end).otherwise(token)
-
-
-def domain_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str, text_col: str,
-                   domain_col: str, per_domain: int, entries: int) -> DataFrame:
-    """``(token, w_0, w_1, ...)``: naive Bayes log-likelihoods of the
-    ``entries`` tokens that tell the domains apart best, each relative to the
-    mean over the domains.
+def domain_model(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str, text_col: str,
+                 domain_col: str, per_domain: int, entries: int) -> tuple[DataFrame, list[float]]:
+    """A naive Bayes classifier: ``(token, w_0, w_1, ...)`` with what a token
+    adds to each domain's log-likelihood, and the log of how common each is.
+    Only tokens that are present count: which are absent depends on the
+    language more than on the domain.
 
     Learned from the ``per_domain`` labelled documents of each domain with the
-    smallest hash of their id. A document counts a token once.
+    smallest hash of their id; how common the domains are is counted over all
+    labels. The table has the ``entries`` tokens that tell the domains apart
+    best. Rare ones and those about as frequent in all domains are no evidence.
     """
     known = (labelled.select(id_col, F.col(domain_col).alias("domain")).where(F.col("domain").isin(domains))
              .dropDuplicates([id_col]).join(docs.select(id_col), id_col, "left_semi"))
+    common = dict(known.groupBy("domain").count().collect())  # a row for each domain
     parts = [known.where(F.col("domain") == d).orderBy(F.xxhash64(id_col), id_col).limit(per_domain)
              for d in domains]
     chosen = stable(reduce(DataFrame.unionByName, parts))
-    sizes = dict(chosen.groupBy("domain").count().collect())  # a row for each domain
-    counts = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
-              .select(id_col, "domain", F.explode(_tokens(F.col("text"))).alias("token"))
-              .select(id_col, "domain", _seen(F.col("token")).alias("token")).distinct()
+    counts = (docs.select(id_col, F.split(F.col(text_col), BREAKS).alias("tokens")).join(F.broadcast(chosen), id_col)
+              .select("domain", F.array_distinct(F.concat("tokens", F.array(_variety("tokens")))).alias("tokens"))
+              .select("domain", F.explode_outer("tokens").alias("token"))
               .groupBy("token").agg(F.count(F.lit(1)).alias("n"), *(
                   F.count(F.when(F.col("domain") == d, 1)).alias(f"n_{i}") for i, d in enumerate(domains))))
-    logs = [F.log((F.col(f"n_{i}") + 0.5) / F.lit(sizes.get(d, 0) + 1.0)) for i, d in enumerate(domains)]
-    mean = reduce(Column.__add__, logs) / len(logs)
-    weighed = counts.select("token", "n", *((x - mean).alias(f"w_{i}") for i, x in enumerate(logs)))
-    gain = reduce(Column.__add__, (F.abs(f"w_{i}") for i in range(len(domains)))) * F.sqrt("n")
-    return weighed.orderBy(gain.desc(), "token").limit(entries).drop("n")
-
-
-def domain_posteriors(docs: DataFrame, weights: DataFrame, domains: int, id_col: str,
-                      text_col: str) -> DataFrame:
-    """``(row, id, tokens, p_0, p_1, ...)``: the size of each document in words
-    and its probability for each domain.
-
-    The evidence of a document's tokens is divided by the root of their
-    number, as they don't speak independently of each other. The table of
-    weights is bounded, so the planner broadcasts it and no word is shuffled.
+    of = range(len(domains))
+    share = [(F.col(f"n_{i}") + 0.5) / (min(common.get(d, 0), per_domain) + 1.0) for i, d in enumerate(domains)]
+    pool = F.log(reduce(Column.__add__, share) / len(share))
+    apart = counts.select("token", "n", *((F.log(x) - pool).alias(f"w_{i}") for i, x in enumerate(share)))
+    # A difference that chance may explain counts as none.
+    gains = [F.abs(f"w_{i}") * F.sqrt("n") for i in of]
+    told = (apart.withColumn("gain", F.greatest(*gains, F.lit(0.0))).where(F.col("gain") >= LEAST_GAIN)
+            .orderBy(F.col("gain").desc(), "token").limit(entries)
+            .select("token", *(F.when(g >= LEAST_GAIN, F.col(f"w_{i}")).otherwise(0.0).alias(f"w_{i}")
+                               for i, g in enumerate(gains))))
+    total = sum(common.values()) + len(domains)
+    return stable(told), [log((common.get(d, 0) + 1) / total) for d in domains]
+
+
+def likeliest_domain(docs: DataFrame, weights: DataFrame, start: list[float], id_col: str,
+                     text_col: str) -> DataFrame:
+    """``(row, id, tokens, likeliest)``: the size of each document in tokens and
+    the place in the list of the domain that its tokens speak for.
+
+    The table of weights is bounded. Its tokens are looked for within each row,
+    so only the few that are evidence become rows of their own.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    words = (docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(id_col).alias("id"),
-                         F.size(F.split(text, SPACES)).alias("tokens"), F.explode(_tokens(text)).alias("token"))
-             .select("row", "id", "tokens", _seen(F.col("token")).alias("token")))
-    of = range(domains)
-    sums = words.join(weights, "token", "left").groupBy("row", "id", "tokens").agg(
-        F.count("w_0").alias("n"), *(F.coalesce(F.sum(f"w_{i}"), F.lit(0.0)).alias(f"s_{i}") for i in of))
-    raised = [F.exp(F.col(f"s_{i}") / F.sqrt(F.greatest("n", F.lit(1)))) for i in of]
-    return sums.select("row", "id", "tokens", *(x.alias(f"e_{i}") for i, x in enumerate(raised))).select(
-        "row", "id", "tokens", *((F.col(f"e_{i}") / reduce(Column.__add__, (F.col(f"e_{j}") for j in of)))
-                                 .alias(f"p_{i}") for i in of))
+    telling = F.array(*(F.lit(r["token"]) for r in weights.select("token").collect())).cast("array<string>")
+    # What is selected beside an explode is computed for every token, so only
+    # columns that are ready stand there. A plain explode() would split each
+    # text twice, as the planner first drops rows with empty arrays.
+    split = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(id_col).alias("id"),
+                        F.split(F.coalesce(F.col(text_col), F.lit("")), BREAKS).alias("all"))
+    words = (split.select("row", "id", F.size("all").alias("tokens"), F.array_append(
+        F.array_intersect("all", telling), _variety("all")).alias("found"))
+        .select("row", "id", "tokens", F.explode_outer("found").alias("token")))
+    of = range(len(start))
+    sums = words.join(weights, "token", "left").groupBy("row", "id", "tokens").agg(F.array(
+        *(F.coalesce(F.sum(f"w_{i}"), F.lit(0.0)) + start[i] for i in of)).alias("sums"))
+    return sums.select("row", "id", "tokens", (F.array_position("sums", F.array_max("sums")) - 1).cast("int").alias("likeliest"))
+
+
+def domain_posteriors(classified: DataFrame, labelled: DataFrame, domains: list[str], id_col: str,
+                      domain_col: str) -> DataFrame:
+    """Add the probabilities ``p_0, p_1, ...`` of the domains: how often the
+    labelled documents with the same likeliest domain belong to each."""
+    known = labelled.select(F.col(id_col).alias("id"), F.col(domain_col).alias("domain")).dropDuplicates(["id"])
+    pairs = classified.join(known, "id").groupBy("likeliest", "domain").count().collect()  # domains squared
+    count = {(r["likeliest"], r["domain"]): r["count"] for r in pairs}
+    of = range(len(domains))
+    total = [sum(count.get((i, d), 0) for d in domains) + 1 for i in of]
+
+    def chance(place: int) -> Column:
+        return F.get(F.array(*(F.lit((count.get((i, domains[place]), 0) + 1 / len(domains)) / total[i]) for i in of)),
+                     F.col("likeliest"))
+
+    return classified.select("*", *(chance(i).alias(f"p_{i}") for i in of))
 
 
 def fit_rates(members: DataFrame, shares: list[float], steps: int = 40, tolerance: float = 1e-4) -> Column:
@@ -122,7 +144,7 @@ def fit_rates(members: DataFrame, shares: list[float], steps: int = 40, toleranc
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], id_col: str = "doc_id",
                 text_col: str = "text", domain_col: str = "domain", per_domain: int = 1000,
-                entries: int = 2000) -> DataFrame:
+                entries: int = 500) -> DataFrame:
     """``(id, tokens, posterior, rate, copies)`` for each document.
 
     ``targets`` gives each domain's share of the mixture's tokens, and
@@ -131,15 +153,16 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, floa
     mixture, and ``copies`` that rate as a whole number: its fraction decides
     by a hash, so a rerun draws the same documents.
 
-    A null text is one empty word. Rows equal in id and text are one document.
+    A null text is one empty token. Rows equal in id and text are one document.
     Labels of other domains or of unknown documents are ignored; without any,
     all domains are equally likely. A domain without documents can't be filled.
     An empty table gives an empty result, and other columns are ignored.
     """
     domains = list(targets)
     shares = [targets[d] / sum(targets.values()) for d in domains]
-    weights = stable(domain_weights(docs, labelled, domains, id_col, text_col, domain_col, per_domain, entries))
-    members = stable(domain_posteriors(docs, weights, len(domains), id_col, text_col))
+    weights, start = domain_model(docs, labelled, domains, id_col, text_col, domain_col, per_domain, entries)
+    classified = stable(likeliest_domain(docs, weights, start, id_col, text_col))
+    members = domain_posteriors(classified, labelled, domains, id_col, domain_col)
     rated = members.withColumn("rate", fit_rates(members, shares))
     draw = F.pmod(F.xxhash64("row", F.lit("draw")), F.lit(1_000_003)) / 1_000_003.0
     posterior = F.create_map(*(x for i, d in enumerate(domains) for x in (F.lit(d), F.col(f"p_{i}"))))

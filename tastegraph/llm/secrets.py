@@ -65,7 +65,8 @@ def _find(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     by_rule = F.array(*(F.struct(F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least"),
                                  _pieces(r).alias("pieces")) for r in rules))
     before = Window.partitionBy("blob", "kind").orderBy("nr")
-    return (texts.select("blob", F.explode(by_rule).alias("r"))
+    # A plain explode() would search each text twice, to drop empty arrays first.
+    return (texts.select("blob", F.explode_outer(by_rule).alias("r"))
             .select("blob", "r.kind", "r.least", F.posexplode("r.pieces").alias("nr", "p"))
             .where("p.match is not null").distinct()  # a repeated row brings its text twice
             .withColumn("end", F.sum(F.col("p.gap") + F.col("p.match")).over(before).cast("int"))

@@ -15,6 +15,8 @@ from tastegraph.llm.texts import map_texts
 # Lengths of the n-grams in bytes, and how many buckets they are hashed to.
 NGRAMS = (4, 5)
 BUCKETS = 1 << 20
+# Buckets count if their log-count ratio and number of training texts reach this.
+LEAST_RATIO, LEAST_TEXTS = 0.7, 5
 # A text is read in pieces of this many bytes, so memory stays bounded.
 PIECE = 1 << 20
 
@@ -53,7 +55,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 60,
+def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 100,
          rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Logistic regression on the scaled presence of each bucket."""
     flat = np.concatenate(rows)
@@ -63,7 +65,9 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 60,
     negative = np.bincount(flat, 1 - labels[owner], BUCKETS)
     ratio = (np.log((positive + 1) / (labels.sum() + 2))
              - np.log((negative + 1) / ((1 - labels).sum() + 2)))
-    # Only buckets seen in training matter from here on.
+    # Buckets that hardly tell the classes apart are left out.
+    telling = (np.abs(ratio) >= LEAST_RATIO) & (positive + negative >= LEAST_TEXTS)
+    owner, flat = owner[telling[flat]], flat[telling[flat]]
     used, flat = np.unique(flat, return_inverse=True)
     scale = ratio[used]
     value = scale[flat]
@@ -86,7 +90,7 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 60,
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic",
-                   per_class: int = 1500) -> ToxicityModel:
+                   per_class: int = 4000) -> ToxicityModel:
     """Learn from at most ``per_class`` labelled texts of each class.
 
     Executors turn the texts into bucket numbers; only those of the bounded
