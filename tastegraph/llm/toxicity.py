@@ -58,16 +58,16 @@ class ToxicityModel:
 def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 100,
          rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Logistic regression on the scaled presence of each bucket."""
-    flat = np.concatenate(rows)
-    sizes = np.array([len(r) for r in rows])
-    owner = np.repeat(np.arange(len(rows)), sizes)
-    positive = np.bincount(flat, labels[owner], BUCKETS)
-    negative = np.bincount(flat, 1 - labels[owner], BUCKETS)
-    ratio = (np.log((positive + 1) / (labels.sum() + 2))
-             - np.log((negative + 1) / ((1 - labels).sum() + 2)))
+    counts = {0: np.zeros(BUCKETS, np.int32), 1: np.zeros(BUCKETS, np.int32)}
+    for row, label in zip(rows, labels):
+        counts[int(label)][row] += 1  # a row has no bucket twice
+    ratio = (np.log((counts[1] + 1) / (labels.sum() + 2))
+             - np.log((counts[0] + 1) / ((1 - labels).sum() + 2)))
     # Buckets that hardly tell the classes apart are left out.
-    telling = (np.abs(ratio) >= LEAST_RATIO) & (positive + negative >= LEAST_TEXTS)
-    owner, flat = owner[telling[flat]], flat[telling[flat]]
+    telling = (np.abs(ratio) >= LEAST_RATIO) & (counts[0] + counts[1] >= LEAST_TEXTS)
+    rows = [row[telling[row]] for row in rows]
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    flat = np.concatenate(rows)
     used, flat = np.unique(flat, return_inverse=True)
     scale = ratio[used]
     value = scale[flat]
