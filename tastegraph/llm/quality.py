@@ -145,14 +145,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             [encode_passages(text[i:i + PASSAGE * BLOCK])
              for i in range(0, max(1, len(text)), PASSAGE * BLOCK)]).astype(np.float32).tobytes(),)
 
-    rows = map_texts(marked, "label", "text", "passages binary", start).collect()
+    rows = map_texts(marked, "label", "text", "passages binary", start).toArrow()
     model = QualityModel()
-    y = np.array([r["label"] for r in rows], float)
-    if len(rows) == 0 or y.min() == y.max():
+    y = rows["label"].to_numpy().astype(float)
+    passages = [p.as_py() for p in rows["passages"]]
+    if len(y) == 0 or y.min() == y.max():
         model.constant = 1.0
         return model
-    order = np.lexsort(([r["passages"] for r in rows], y))
-    model.fit([np.frombuffer(rows[i]["passages"], np.float32).reshape(-1, WIDTH).astype(float)
+    order = np.lexsort((passages, y))
+    model.fit([np.frombuffer(passages[i], np.float32).reshape(-1, WIDTH).astype(float)
                for i in order], y[order])
     return model
 

@@ -90,7 +90,7 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 100,
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic",
-                   per_class: int = 4000) -> ToxicityModel:
+                   per_class: int = 2000) -> ToxicityModel:
     """Learn from at most ``per_class`` labelled texts of each class.
 
     Executors turn the texts into bucket numbers; only those of the bounded
@@ -100,12 +100,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     sample = training_rows(docs, labels, id_col, text_col, label_col, per_class)
     marked = sample.select(F.col("__label").alias("label"), F.col(text_col).alias("text"))
     rows = map_texts(marked, "label", "text", "buckets binary",
-                     lambda: lambda text: (ngram_buckets(text).tobytes(),)).collect()
-    y = np.array([r["label"] for r in rows], float)
-    if len(rows) == 0 or y.min() == y.max():
+                     lambda: lambda text: (ngram_buckets(text).tobytes(),)).toArrow()
+    y = rows["label"].to_numpy().astype(float)
+    buckets = [b.as_py() for b in rows["buckets"]]
+    if len(y) == 0 or y.min() == y.max():
         return ToxicityModel(None, -5.0)
-    order = np.lexsort(([r["buckets"] for r in rows], y))
-    return _fit([np.frombuffer(rows[i]["buckets"], np.int32) for i in order], y[order])
+    order = np.lexsort((buckets, y))
+    return _fit([np.frombuffer(buckets[i], np.int32) for i in order], y[order])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
