@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tastegraph.llm.labelled import training_rows
 from tastegraph.llm.texts import map_texts
 
-# Lengths of the n-grams in bytes, and how many buckets they are hashed to.
-NGRAMS = (4, 5)
+# Lengths of the n-grams in bytes, and how many buckets they are hashed to. The
+# long ones hold the beginnings of words, which tell more than what is inside.
+NGRAMS = (4, 6, 8)
 BUCKETS = 1 << 20
-# Buckets count if their log-count ratio and number of training texts reach this.
-LEAST_RATIO, LEAST_TEXTS = 0.7, 5
+# Buckets count if their log-count ratio, times the root of the number of training
+# texts that have them, reaches this. What chance may explain is no evidence.
+LEAST_GAIN = 6.0
 # A text is read in pieces of this many bytes, so memory stays bounded.
 PIECE = 1 << 20
 
@@ -28,16 +30,11 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     data = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
     for start in range(0, len(data), PIECE):
         piece = data[start:start + PIECE + max(NGRAMS) - 1].astype(np.uint32)
-        for n in NGRAMS:
-            if len(piece) < n:
-                continue
-            count = len(piece) - n + 1
-            code = np.full(count, n, np.uint32)
-            for k in range(n):
-                code *= np.uint32(0x01000193)
-                code ^= piece[k:k + count]
-            code *= np.uint32(0x9E3779B1)
-            present[code >> np.uint32(12)] = True
+        code = np.zeros(len(piece), np.uint32)
+        for n in range(1, min(max(NGRAMS), len(piece)) + 1):
+            code = code[:len(piece) - n + 1] * np.uint32(0x01000193) ^ piece[n - 1:]
+            if n in NGRAMS:
+                present[(code + np.uint32(n)) * np.uint32(0x9E3779B1) >> np.uint32(12)] = True
     return np.flatnonzero(present).astype(np.int32)
 
 
@@ -56,7 +53,7 @@ class ToxicityModel:
 
 
 def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 100,
-         rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+         rate: float = 0.05, decay: float = 1e-3) -> ToxicityModel:
     """Logistic regression on the scaled presence of each bucket."""
     counts = {0: np.zeros(BUCKETS, np.int32), 1: np.zeros(BUCKETS, np.int32)}
     for row, label in zip(rows, labels):
@@ -64,10 +61,10 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 100,
     ratio = (np.log((counts[1] + 1) / (labels.sum() + 2))
              - np.log((counts[0] + 1) / ((1 - labels).sum() + 2)))
     # Buckets that hardly tell the classes apart are left out.
-    telling = (np.abs(ratio) >= LEAST_RATIO) & (counts[0] + counts[1] >= LEAST_TEXTS)
+    telling = np.abs(ratio) * np.sqrt(counts[0] + counts[1]) >= LEAST_GAIN
     rows = [row[telling[row]] for row in rows]
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    flat = np.concatenate(rows)
+    flat = np.concatenate(rows)  # may be empty: then only the bias is learned
     used, flat = np.unique(flat, return_inverse=True)
     scale = ratio[used]
     value = scale[flat]
