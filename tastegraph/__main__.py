@@ -1,12 +1,14 @@
 """Run one job and store its result as Parquet.
 
-    python -m tastegraph JOB DATA_DIR OUT_DIR [--conf key=value ...]
+    python -m tastegraph JOB DATA_DIR OUT_DIR [--users ID ...] [--n N] [--files DIR]
+                         [--conf key=value ...]
     python -m tastegraph --list
 
 JOB is the name of a job in ``tastegraph.plans`` (for example
 ``cooccurrence`` or ``recommend_per_user``); DATA_DIR holds the Parquet
-tables; OUT_DIR receives the result. Side outputs (quarantines, text layouts)
-go where the job's docstring says, under the session's output folder.
+tables; OUT_DIR receives the result. ``--users`` names the listeners to
+recommend for, ``--n`` the length of a list, and ``--files`` the folder for side
+outputs (quarantines, text layouts), for the jobs that take them.
 """
 
 from __future__ import annotations
@@ -44,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
                         help="a Spark setting for the session")
+    parser.add_argument("--users", type=int, nargs="+", metavar="ID", help="listeners to recommend for")
+    parser.add_argument("--n", type=int, help="entries of a top list")
+    parser.add_argument("--files", metavar="DIR", help="folder for the job's side outputs")
     args = parser.parse_args(argv)
     known = jobs()
     if args.list:
@@ -54,9 +59,14 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.data_dir and args.out_dir) or args.job not in known:
         parser.print_usage(sys.stderr)
         return 2
+    given = {"user_ids": args.users, "n": args.n, "output": args.files}
+    given = {k: v for k, v in given.items() if v is not None}
+    if unknown := given.keys() - inspect.signature(known[args.job]).parameters:
+        print(f"{args.job} doesn't take {', '.join(sorted(unknown))}", file=sys.stderr)
+        return 2
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(app_name=f"tastegraph-{args.job}", conf=conf)
-    known[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
+    known[args.job](spark, args.data_dir, **given).write.mode("errorifexists").parquet(args.out_dir)
     return 0
 
 

@@ -4,6 +4,7 @@ from tastegraph.functions.stats import centred_moments, floor_half_sum, guarded_
 from tastegraph.functions.text import (
     EDGE_WHITESPACE_CLASS,
     PACK_TRAILING_CLASS,
+    RATING_WHITESPACE_CLASS,
     WHITESPACE_CLASS,
     digits_to_long,
     is_blank,
@@ -16,6 +17,7 @@ from tastegraph.functions.text import (
 __all__ = [
     "EDGE_WHITESPACE_CLASS",
     "PACK_TRAILING_CLASS",
+    "RATING_WHITESPACE_CLASS",
     "WHITESPACE_CLASS",
     "centred_moments",
     "digits_to_long",

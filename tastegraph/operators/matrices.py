@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions import floor_half_sum
-from tastegraph.operators.grid import BROADCAST_CATALOGUE_ROWS, triangle_grid
 from tastegraph.operators.ratings import counted_ratings
 from tastegraph.operators.skew import hot_keys, salted_join
 
@@ -72,7 +71,7 @@ def ordered_item_pairs(ratings: DataFrame) -> DataFrame:
                         F.col("rating").alias("rating_a"))
     right = cells.select("user_id", F.col("artist_id").alias("item_b"),
                          F.col("rating").alias("rating_b"))
-    pairs = salted_join(left, right, "user_id")
+    pairs = salted_join(left, right, "user_id", hot=hot_keys(cells, "user_id"))
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 
@@ -172,33 +171,26 @@ def approx_raters_per_artist(ratings: DataFrame, lg_k: int = RATERS_LG_K) -> Dat
     return counted_ratings(ratings).groupBy("artist_id").agg(est.alias("raters"))
 
 
-# Sketch size for pair audiences; unions of two such sketches are formed
-# per artist pair.
-PAIR_LG_K = 12
+# The share of listeners that pair audiences are estimated from.
+LISTENER_SHARE = 0.25
 
 
-def approx_corated_counts(ratings: DataFrame, lg_k: int = PAIR_LG_K) -> DataFrame:
-    """Estimated co-rater count of every artist pair ``a < b``.
+def approx_corated_counts(ratings: DataFrame, share: float = LISTENER_SHARE) -> DataFrame:
+    """``(item_a, item_b, n)``: the estimated number of listeners who rated
+    both artists, for every pair ``a < b`` that a sampled listener rated.
 
-    Each artist's audience is summarised once as a HyperLogLog sketch; no
-    listener's pairs are formed. The pairs come from the range-generated
-    catalogue grid, and ``|A ∩ B| = |A| + |B| − |A ∪ B|`` is read from the
-    union of the two sketches, clamped to ``[0, min(|A|, |B|)]``. Small
-    audiences are held exactly by the sketches, so pairs of small artists
-    are exact; the error of large ones is a few percent of ``|A ∪ B|``.
+    A hash of the listener's id picks the ``share`` of listeners whose pairs
+    are counted and scaled up. A pair with ``m`` common listeners has a standard
+    error of ``sqrt(m * (1 - share) / share)``, 1.7 times the root of ``m`` by
+    default. So the error depends on the common audience alone, however popular
+    one of the artists is.
     """
-    counted = counted_ratings(ratings)
-    sketches = counted.groupBy("artist_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
-    sized = sketches.select(F.col("artist_id").alias("item"), "sk",
-                            F.hll_sketch_estimate("sk").alias("n"))
-    grid = triangle_grid(counted, "artist_id").where(F.col("item_a") < F.col("item_b"))
-    a = sized.select(F.col("item").alias("item_a"), F.col("sk").alias("sk_a"), F.col("n").alias("n_a"))
-    b = sized.select(F.col("item").alias("item_b"), F.col("sk").alias("sk_b"), F.col("n").alias("n_b"))
-    catalogue = sketches.count()
-    if catalogue <= BROADCAST_CATALOGUE_ROWS // 100:
-        a, b = F.broadcast(a), F.broadcast(b)
-    pairs = grid.join(a, "item_a").join(b, "item_b")
-    union = F.hll_sketch_estimate(F.hll_union("sk_a", "sk_b"))
-    inter = F.col("n_a") + F.col("n_b") - union
-    est = F.greatest(F.lit(0.0), F.least(inter.cast("double"), F.least("n_a", "n_b").cast("double")))
-    return pairs.select("item_a", "item_b", est.alias("corated"))
+    steps = 1 << 20
+    picked = F.pmod(F.xxhash64("user_id", F.lit("audience")), F.lit(steps)) < int(share * steps)
+    raters = counted_ratings(ratings).where(picked).select("user_id", "artist_id").distinct()
+    pairs = salted_join(raters.withColumnRenamed("artist_id", "item_a"),
+                        raters.withColumnRenamed("artist_id", "item_b"), "user_id",
+                        condition=F.col("item_a") < F.col("item_b"),
+                        hot=hot_keys(counted_ratings(ratings).where(picked), "user_id"))
+    return pairs.groupBy("item_a", "item_b").agg(
+        F.round(F.count(F.lit(1)) / share).cast("bigint").alias("n"))

@@ -74,8 +74,7 @@ def recommend_per_user(cells: DataFrame, profiles: DataFrame, value: str = "weig
     weights = profile_weights(profiles, by_user=True).select(
         "user_id", F.col("artist_id").alias("item_a"), "profile_weight")
     model = cells.select("item_a", "item_b", value)
-    # A popular artist appears in many profiles; its rows are salted so its
-    # profile rows times its model row do not land in one task.
+    # A popular artist appears in many profiles and has a long model row.
     scores = (salted_join(weights, model, "item_a")
               .groupBy("user_id", F.col("item_b").alias("artist_id"))
               .agg(F.sum(F.col("profile_weight") * F.col(value)).alias("score")))
@@ -100,7 +99,9 @@ def cooccurrence_scores(ratings: DataFrame, profile: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("copies") * F.col("profile_weight")).alias("left_weight")))
     right = cells.select("user_id", F.col("artist_id").alias("item_b"),
                          F.col("rating").alias("rating_b"), F.col("copies").alias("copies_b"))
-    pairs = salted_join(left, right, "user_id")
+    # A listener has few distinct ratings, so the pairs grow with their cells
+    # only and the planner's own splitting of large partitions is enough.
+    pairs = left.join(right, "user_id")
     term = (F.col("left_weight") * F.col("copies_b")
             * floor_half_sum(F.col("rating_a"), F.col("rating_b")))
     return pairs.groupBy(F.col("item_b").alias("artist_id")).agg(F.sum(term).alias("score"))

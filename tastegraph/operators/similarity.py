@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tastegraph.functions import centred_moments, guarded_pearson
 from tastegraph.operators.matrices import mirror_triangle
-from tastegraph.operators.skew import salted_join
+from tastegraph.operators.skew import hot_keys, salted_join
 
 
 def corated_item_pairs(current: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def corated_item_pairs(current: DataFrame) -> DataFrame:
     right = cells.select("user_id", F.col("artist_id").alias("item_b"),
                          F.col("rating").alias("rating_b"))
     pairs = salted_join(left, right, "user_id",
-                        condition=F.col("item_a") < F.col("item_b"))
+                        condition=F.col("item_a") < F.col("item_b"),
+                        hot=hot_keys(cells, "user_id"))
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 
@@ -59,12 +60,12 @@ def pair_means(pairs: DataFrame) -> DataFrame:
 def pair_deviations(pairs: DataFrame) -> DataFrame:
     """Centred products of every co-rater, using the pair's means.
 
-    The means come from an aggregate joined back on the pair key. Both sides
-    are partitioned by ``(item_a, item_b)`` from the same exchange, so the
-    join adds no shuffle of its own.
+    A window over the pair gives its means, so the pairs are formed and
+    shuffled once.
     """
-    means = pair_means(pairs)
-    joined = pairs.join(means, ["item_a", "item_b"])
+    pair = Window.partitionBy("item_a", "item_b")
+    joined = pairs.withColumn("mean_a", F.avg("rating_a").over(pair)).withColumn(
+        "mean_b", F.avg("rating_b").over(pair))
     dx = F.col("rating_a") - F.col("mean_a")
     dy = F.col("rating_b") - F.col("mean_b")
     return joined.select("user_id", "item_a", "item_b", (dx * dy).alias("dxy"),

@@ -1,14 +1,11 @@
 """Equi-joins on a key that may be heavily skewed.
 
 Co-occurrence and co-rating join a listener's cells with themselves, so a
-listener who rated a large share of the catalogue produces a quadratic block
-of pairs inside one join key; scoring joins every profile row of a popular
-artist with that artist's whole model row. ``salted_join`` finds hot keys of
-the left side with a bounded top-K aggregate, splits each hot key's left rows
-into buckets and replicates only the hot keys' right rows, so the block is
-spread over many tasks instead of one. Keys below the threshold take the
-plain equi-join path; AQE's skew-join splitting remains enabled as a second
-line of defence.
+listener who rated a large share of the catalogue makes a quadratic number of
+pairs under one join key. ``salted_join`` cuts the rows of such keys into
+blocks on both sides and joins every pair of blocks by itself. However large a
+key is, no join key then has more than about ``BLOCK_ROWS`` rows on either
+side.
 """
 
 from __future__ import annotations
@@ -16,66 +13,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is split across tasks.
-DEFAULT_HOT_ROWS = 50_000
-# At most this many hot keys are broadcast; the list is a top-K, so its size
-# is bounded whatever the data.
-MAX_HOT_KEYS = 10_000
-# Upper bound on the number of buckets one hot key is split into.
-MAX_SALT_BUCKETS = 256
+from tastegraph.operators.ranking import stable
 
+# Rows of one key that are kept together.
+BLOCK_ROWS = 5_000
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and their bucket count.
 
-    The result has at most ``max_keys`` rows (a distributed top-K), so it can
-    be broadcast safely.
+def hot_keys(df: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Keys with more than ``block_rows`` rows and how many blocks they fill.
+
+    The list is written once, so the planner knows its size and broadcasts it
+    only if it is small.
+    """
+    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    return stable(rows.where(F.col("__rows") > block_rows)
+                  .select(key, F.ceil(F.col("__rows") / block_rows).cast("int").alias("__blocks")))
+
+
+def block_pairs(left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS,
+                hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the blocks ``__i`` (of the left) and ``__j`` (of the
+    right) in which their rows meet.
+
+    A row lies in one block of its own side, given by a hash of the row, and is
+    copied to each block of the other side.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    top = (counts.where(F.col("__rows") > hot_rows)
-           .orderBy(F.col("__rows").desc(), F.col(key)).limit(max_keys))
-    buckets = F.least(F.lit(MAX_SALT_BUCKETS),
-                      F.ceil(F.col("__rows") / F.lit(hot_rows)).cast("int"))
-    return top.select(F.col(key), buckets.alias("__buckets"))
-
-
-def salted_join(left: DataFrame, right: DataFrame, key: str,
-                condition: Column | None = None,
-                hot_rows: int = DEFAULT_HOT_ROWS,
-                salt_cols: list[str] | None = None,
-                hot: DataFrame | None = None) -> DataFrame:
-    """Inner join ``left`` and ``right`` on ``key``, splitting hot keys.
-
-    Hot keys are those with many rows on the left; their right rows are
-    copied once per bucket, so put the side whose rows repeat per key on the
-    left.
-
-    ``left`` and ``right`` must have disjoint column names apart from ``key``
-    (the output keeps one ``key`` column). ``condition`` is an extra predicate
-    over the two sides' columns. ``salt_cols`` are left-side columns hashed to
-    pick a bucket; the bucket choice is deterministic, so a retried task
-    produces the same rows. ``hot`` may give the hot keys (as ``hot_keys``
-    returns them) when they are cheaper to count on an upstream frame.
+    if hot is not None:
+        sizes = hot.select(key, F.col("__blocks").alias("__left"), F.col("__blocks").alias("__right"))
+    else:
+        one = F.lit(1)
+        sizes = (hot_keys(left, key, block_rows).select(key, F.col("__blocks").alias("__left"), one.alias("__right"))
+                 .unionByName(hot_keys(right, key, block_rows)
+                              .select(key, one.alias("__left"), F.col("__blocks").alias("__right")))
+                 .groupBy(key).agg(F.max("__left").alias("__left"), F.max("__right").alias("__right")))
+
+    def dealt(side: DataFrame, own: str, own_block: str, other: str, other_block: str) -> DataFrame:
+        row = F.xxhash64(*(c for c in side.columns if c != key))
+        return side.join(sizes, key, "left").select(
+            *side.columns, F.pmod(row, F.coalesce(own, F.lit(1))).cast("int").alias(own_block),
+            F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other_block))
+
+    return dealt(left, "__left", "__i", "__right", "__j"), dealt(right, "__right", "__j", "__left", "__i")
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, condition: Column | None = None,
+                block_rows: int = BLOCK_ROWS, hot: DataFrame | None = None) -> DataFrame:
+    """Inner join ``left`` and ``right`` on ``key``, cutting hot keys into blocks.
+
+    The sides have no column in common but ``key``, which the result has once.
+    ``condition`` is an extra predicate over the columns of both. When a table
+    is joined with itself, ``hot`` gives its ``hot_keys``; otherwise the rows
+    of both sides are counted.
     """
-    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, hot_rows))
-    lcols = [c for c in left.columns if c != key]
-    salt_src = salt_cols or lcols
-    lh = left.join(hot, key, "left")
-    lsalted = lh.withColumn(
-        "__salt",
-        F.when(F.col("__buckets").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in salt_src]),
-                          F.col("__buckets")).cast("int")),
-    ).drop("__buckets")
-    rh = right.join(hot, key, "left")
-    rsalted = rh.withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__buckets").isNull(), F.array(F.lit(0)))
-                  .otherwise(F.sequence(F.lit(0), F.col("__buckets") - 1))),
-    ).drop("__buckets")
-    cond = [key, "__salt"]
-    joined = lsalted.join(rsalted, cond, "inner")
-    if condition is not None:
-        joined = joined.where(condition)
-    return joined.drop("__salt")
+    a, b = block_pairs(left, right, key, block_rows, hot)
+    joined = a.join(b, [key, "__i", "__j"]).drop("__i", "__j")
+    return joined if condition is None else joined.where(condition)

@@ -4,7 +4,8 @@ lines.
 
 Each job parses with built-in expressions, quarantines what it cannot parse
 (with the line's identity and text) and writes its text outputs in the order
-the layout requires, using a global sort rather than one writer.
+the layout requires, using a global sort rather than one writer. ``output``
+names the folder for these files; without it, each run gets a new one.
 """
 
 from __future__ import annotations
@@ -43,25 +44,27 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # -- ingest and unpack ---------------------------------------------------------
 
-def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rating_files(spark: SparkSession, data_dir: str,
+                        output: str | None = None) -> DataFrame:
     """Typed ratings from uploaded text files; malformed lines quarantined.
 
-    Appends the valid lines to a typed ratings table and writes the invalid
-    ones with path, line number and text to a quarantine table.
+    Appends the valid lines to the table ``ratings`` in the folder ``output``
+    and the invalid ones, with path, line number and text, to ``quarantine``.
+    Runs with the same folder add to the same tables.
     """
-    parsed = ingest_rating_lines(_lines(spark, data_dir, "rating_lines"))
-    out = run_folder(spark, "ingest_rating_files")
+    parsed = stable(ingest_rating_lines(_lines(spark, data_dir, "rating_lines")))
+    out = run_folder(spark, "ingest_rating_files", output)
     write_table(valid_ratings(parsed), f"{out}/ratings", mode="append")
-    write_table(parsed.where(~F.col("valid")).select("path", "line_no",
-                                                     F.col("record").alias("line")),
-                f"{out}/quarantine")
+    write_table(parsed.where(~F.col("valid")).select("path", "line_no", "line"),
+                f"{out}/quarantine", mode="append")
     return parsed.select("path", "line_no", "valid", "user_id", "artist_id", "rating")
 
 
-def unpack_rating_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_rating_packs(spark: SparkSession, data_dir: str,
+                        output: str | None = None) -> DataFrame:
     """Typed rating rows from packed records; malformed records quarantined."""
-    parsed = unpack_records(_lines(spark, data_dir, "rating_packs"))
-    out = run_folder(spark, "unpack_rating_packs")
+    parsed = stable(unpack_records(_lines(spark, data_dir, "rating_packs")))
+    out = run_folder(spark, "unpack_rating_packs", output)
     write_table(parsed.where("valid").select("pack_key", "position", "user_id", "artist_id",
                                              "rating"), f"{out}/ratings")
     write_table(parsed.where(~F.col("valid")).select("pack_key", "position",
@@ -70,28 +73,31 @@ def unpack_rating_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("pack_key", "position", "valid", "user_id", "artist_id", "rating")
 
 
-def _quarantined_lines(spark: SparkSession, job: str, quarantine: DataFrame) -> None:
-    write_table(quarantine, f"{run_folder(spark, job)}/quarantine")
+def _quarantined_lines(spark: SparkSession, job: str, quarantine: DataFrame,
+                       output: str | None) -> None:
+    write_table(quarantine, f"{run_folder(spark, job, output)}/quarantine")
 
 
-def read_user_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_user_vector_lines(spark: SparkSession, data_dir: str,
+                           output: str | None = None) -> DataFrame:
     """Stored user vector lines back to one coordinate row per cell."""
     parsed, bad = parse_user_vector_lines(_lines(spark, data_dir, "user_vector_lines"))
-    _quarantined_lines(spark, "read_user_vector_lines", bad)
+    _quarantined_lines(spark, "read_user_vector_lines", bad, output)
     return parsed
 
 
-def read_artist_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_artist_vector_lines(spark: SparkSession, data_dir: str,
+                             output: str | None = None) -> DataFrame:
     """Stored artist vector lines back to one coordinate row per cell."""
     parsed, bad = parse_artist_vector_lines(_lines(spark, data_dir, "artist_vector_lines"))
-    _quarantined_lines(spark, "read_artist_vector_lines", bad)
+    _quarantined_lines(spark, "read_artist_vector_lines", bad, output)
     return parsed
 
 
-def read_matrix_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_matrix_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A stored co-occurrence model's lines as weighted coordinate rows."""
     parsed, bad = parse_matrix_lines(_lines(spark, data_dir, "matrix_lines"))
-    _quarantined_lines(spark, "read_matrix_lines", bad)
+    _quarantined_lines(spark, "read_matrix_lines", bad, output)
     return parsed
 
 
@@ -112,13 +118,13 @@ def pack_records(records: DataFrame, pack_records_max: int = PACK_RECORDS) -> Da
         F.array_join(F.transform("recs", lambda r: r["record"]), " ").alias("value"))
 
 
-def pack_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pack uploaded rating files into space-joined key/value records and
     store them as a SequenceFile folder; records holding a space are
     reported with path and line number."""
     records = stable(packable_records(_lines(spark, data_dir, "rating_lines")))
     packs = pack_records(records)
-    out = run_folder(spark, "pack_rating_files")
+    out = run_folder(spark, "pack_rating_files", output)
     write_sequence_documents(packs, f"{out}/packs")
     write_table(records.where(~F.col("packable")).select("path", "line_no", "record"),
                 f"{out}/rejected")
@@ -127,19 +133,18 @@ def pack_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- vector lines from ratings -------------------------------------------------
 
-def _valid_pack_ratings(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+def _valid_pack_ratings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     parsed = stable(unpack_records(_lines(spark, data_dir, "rating_packs")))
     write_table(parsed.where(~F.col("valid")).select("pack_key", "position",
                                                      F.col("record").alias("text")),
-                f"{run_folder(spark, job)}/quarantine")
+                f"{out}/quarantine")
     return parsed.where("valid").select("user_id", "artist_id", "rating")
 
 
-def _valid_file_ratings(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+def _valid_file_ratings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     parsed = stable(ingest_rating_lines(_lines(spark, data_dir, "rating_lines")))
-    write_table(parsed.where(~F.col("valid")).select("path", "line_no",
-                                                     F.col("record").alias("line")),
-                f"{run_folder(spark, job)}/quarantine")
+    write_table(parsed.where(~F.col("valid")).select("path", "line_no", "line"),
+                f"{out}/quarantine")
     return valid_ratings(parsed)
 
 
@@ -157,38 +162,42 @@ def item_vector_lines(ratings: DataFrame) -> DataFrame:
                                               "user_id", "rating").alias("line"))
 
 
-def packs_to_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def packs_to_user_vectors(spark: SparkSession, data_dir: str,
+                          output: str | None = None) -> DataFrame:
     """One user vector line per listener from packed records, written in
     ascending listener order."""
-    lines = user_vector_lines(_valid_pack_ratings(spark, data_dir, "packs_to_user_vectors"))
-    write_lines(lines, f"{run_folder(spark, 'packs_to_user_vectors')}/lines",
-                order=[F.col("user_id")])
+    out = run_folder(spark, "packs_to_user_vectors", output)
+    lines = stable(user_vector_lines(_valid_pack_ratings(spark, data_dir, out)))
+    write_lines(lines, f"{out}/lines", order=[F.col("user_id")])
     return lines
 
 
-def packs_to_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def packs_to_item_vectors(spark: SparkSession, data_dir: str,
+                          output: str | None = None) -> DataFrame:
     """One artist vector line per artist from packed records, written in
     ascending artist order."""
-    lines = item_vector_lines(_valid_pack_ratings(spark, data_dir, "packs_to_item_vectors"))
-    write_lines(lines, f"{run_folder(spark, 'packs_to_item_vectors')}/lines",
-                order=[F.col("artist_id")])
+    out = run_folder(spark, "packs_to_item_vectors", output)
+    lines = stable(item_vector_lines(_valid_pack_ratings(spark, data_dir, out)))
+    write_lines(lines, f"{out}/lines", order=[F.col("artist_id")])
     return lines
 
 
-def text_to_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_to_item_vectors(spark: SparkSession, data_dir: str,
+                         output: str | None = None) -> DataFrame:
     """One artist vector line per artist from uploaded rating files."""
-    lines = item_vector_lines(_valid_file_ratings(spark, data_dir, "text_to_item_vectors"))
-    write_lines(lines, f"{run_folder(spark, 'text_to_item_vectors')}/lines",
-                order=[F.col("artist_id")])
+    out = run_folder(spark, "text_to_item_vectors", output)
+    lines = stable(item_vector_lines(_valid_file_ratings(spark, data_dir, out)))
+    write_lines(lines, f"{out}/lines", order=[F.col("artist_id")])
     return lines
 
 
 # -- co-occurrence and similarity from stored lines ----------------------------
 
-def cooccurrence_from_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+def cooccurrence_from_packs(spark: SparkSession, data_dir: str,
+                            output: str | None = None) -> DataFrame:
     """The co-occurrence matrix straight from packed records."""
-    ratings = _valid_pack_ratings(spark, data_dir, "cooccurrence_from_packs")
-    return matrices.cooccurrence(ratings)
+    out = run_folder(spark, "cooccurrence_from_packs", output)
+    return matrices.cooccurrence(_valid_pack_ratings(spark, data_dir, out))
 
 
 def cooccurrence_lines(ratings: DataFrame) -> DataFrame:
@@ -198,25 +207,39 @@ def cooccurrence_lines(ratings: DataFrame) -> DataFrame:
                                             "item_b", "weight").alias("line"))
 
 
-def user_vectors_to_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_vectors_to_cooccurrence(spark: SparkSession, data_dir: str,
+                                 output: str | None = None) -> DataFrame:
     """Co-occurrence rows from stored user vector lines, written as text in
     ascending artist order compared as strings."""
     cells, bad = parse_user_vector_lines(_lines(spark, data_dir, "user_vector_lines"))
-    out = run_folder(spark, "user_vectors_to_cooccurrence")
+    out = run_folder(spark, "user_vectors_to_cooccurrence", output)
+    write_table(bad.select("line_id"), f"{out}/quarantine")
+    lines = stable(cooccurrence_lines(cells.select("user_id", "artist_id", "rating")))
+    write_lines(lines, f"{out}/lines", order=[F.col("item_a").cast("string")])
+    return lines
+
+
+def cooccurrence_rows_from_item_vectors(spark: SparkSession, data_dir: str,
+                                        output: str | None = None) -> DataFrame:
+    """Co-occurrence rows from stored artist vector lines. The same ratings
+    stored as user vectors give the same rows."""
+    cells, bad = parse_artist_vector_lines(_lines(spark, data_dir, "artist_vector_lines"))
+    out = run_folder(spark, "cooccurrence_rows_from_item_vectors", output)
     write_table(bad.select("line_id"), f"{out}/quarantine")
-    lines = cooccurrence_lines(cells.select("user_id", "artist_id", "rating"))
+    lines = stable(cooccurrence_lines(cells.select("user_id", "artist_id", "rating")))
     write_lines(lines, f"{out}/lines", order=[F.col("item_a").cast("string")])
     return lines
 
 
-def user_vectors_to_pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_vectors_to_pearson_pairs(spark: SparkSession, data_dir: str,
+                                  output: str | None = None) -> DataFrame:
     """Pearson similarity of co-rated pairs from stored user vector lines;
     one ``(a, b)⇥similarity`` line per pair, six decimals."""
     cells, bad = parse_user_vector_lines(_lines(spark, data_dir, "user_vector_lines"))
-    out = run_folder(spark, "user_vectors_to_pearson_pairs")
+    out = run_folder(spark, "user_vectors_to_pearson_pairs", output)
     write_table(bad.select("line_id"), f"{out}/quarantine")
-    best = cells.groupBy("user_id", "artist_id").agg(F.max("rating").alias("rating"))
-    sims = sim.pearson_corated(best)
+    best = stable(cells.groupBy("user_id", "artist_id").agg(F.max("rating").alias("rating")))
+    sims = stable(sim.pearson_corated(best))
     text = F.format_string("(%d, %d)\t%.6f", "item_a", "item_b",
                            F.bround("similarity", 6))
     write_lines(sims, f"{out}/pairs", text)
@@ -240,13 +263,15 @@ def _pearson_rows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return result
 
 
-def item_vectors_to_pearson_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_vectors_to_pearson_rows(spark: SparkSession, data_dir: str,
+                                 output: str | None = None) -> DataFrame:
     """Pearson similarity of every artist pair (ids compared as text) from
     stored artist vector lines, written as one line per artist."""
-    return _pearson_rows(spark, data_dir, run_folder(spark, "item_vectors_to_pearson_rows"))
+    return _pearson_rows(spark, data_dir, run_folder(spark, "item_vectors_to_pearson_rows", output))
 
 
-def similarity_file_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_file_recommendations(spark: SparkSession, data_dir: str,
+                                    output: str | None = None) -> DataFrame:
     """Score the pooled profiles against stored similarity rows.
 
     The similarity rows are the text the all-pairs job writes from the
@@ -256,7 +281,7 @@ def similarity_file_recommendations(spark: SparkSession, data_dir: str) -> DataF
     profile. Zero similarities count, so every catalogue artist outside the
     profile that shares a row with a profile artist is scored.
     """
-    out = run_folder(spark, "similarity_file_recommendations")
+    out = run_folder(spark, "similarity_file_recommendations", output)
     _pearson_rows(spark, data_dir, out)
     lines = with_line_ids(read_text_lines(spark, f"{out}/rows"))
     cells, bad = parse_similarity_lines(lines)
@@ -270,17 +295,17 @@ def similarity_file_recommendations(spark: SparkSession, data_dir: str) -> DataF
 
 # -- recommendation from files -------------------------------------------------
 
-def files_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_recommendations(spark: SparkSession, data_dir: str,
+                             output: str | None = None) -> DataFrame:
     """Uploaded rating files to ranked recommendations for the pooled
     profiles: ingest, user vectors, co-occurrence, scoring.
 
     Stores the quarantine, the user vector lines, the co-occurrence lines
     and the recommendations in position order; returns the recommendations.
     """
-    out = run_folder(spark, "files_to_recommendations")
+    out = run_folder(spark, "files_to_recommendations", output)
     parsed = ingest_rating_lines(_lines(spark, data_dir, "rating_lines"))
-    write_table(parsed.where(~F.col("valid")).select("path", "line_no",
-                                                     F.col("record").alias("line")),
+    write_table(parsed.where(~F.col("valid")).select("path", "line_no", "line"),
                 f"{out}/quarantine")
     write_table(valid_ratings(parsed), f"{out}/ratings")
     ratings = spark.read.parquet(f"{out}/ratings")

@@ -8,6 +8,8 @@ them under a fresh run folder (see ``tastegraph.session``).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +17,17 @@ from tastegraph.operators import matrices, ratings as rt
 from tastegraph.session import read_table, run_folder
 from tastegraph.sinks.text import write_table
 
-# Listener sets for the profile jobs: this many listeners, the ones with the
-# smallest ids in the log.
-LISTENER_SET_SIZE = 3
-
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings").select("user_id", "artist_id", "rating",
                                                          "rated_at")
 
 
-def listener_set(ratings: DataFrame, size: int = LISTENER_SET_SIZE) -> DataFrame:
-    """The default listener set S: the ``size`` smallest listener ids."""
-    return ratings.select("user_id").distinct().orderBy("user_id").limit(size)
+def latest_listeners(ratings: DataFrame) -> DataFrame:
+    """Who made the latest rating of the log: the listeners that the profile
+    jobs serve unless they are given others."""
+    latest = ratings.agg(F.max("rated_at").alias("rated_at"))
+    return ratings.join(F.broadcast(latest), "rated_at", "left_semi").select("user_id").distinct()
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +48,12 @@ def deduplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.current_ratings(load_ratings(spark, data_dir))
 
 
-def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pooled profile (artist, rating) of the default listener set."""
+def user_profile(spark: SparkSession, data_dir: str,
+                 user_ids: Iterable[int] | None = None) -> DataFrame:
+    """The pooled profile (artist, rating) of the listeners ``user_ids``; by
+    default of those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    return rt.user_profile(ratings, listener_set(ratings))
+    return rt.user_profile(ratings, user_ids or latest_listeners(ratings))
 
 
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +112,6 @@ def approx_raters_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_corated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based estimate of every artist pair's shared audience."""
+    """Estimate of every artist pair's shared audience from a sample of the
+    listeners."""
     return matrices.approx_corated_counts(load_ratings(spark, data_dir))

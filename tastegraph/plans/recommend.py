@@ -8,13 +8,15 @@ one profile, or the listeners of the profiles table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.operators import matrices, ratings as rt, recommend as rec, similarity as sim
 from tastegraph.operators.ranking import stable
 from tastegraph.operators.skew import salted_join
-from tastegraph.plans.rating_log import listener_set, load_ratings
+from tastegraph.plans.rating_log import latest_listeners, load_ratings
 from tastegraph.session import read_table, run_folder
 from tastegraph.sinks.text import write_lines
 from tastegraph.sources.vector_lines import latest_matrix_cells
@@ -42,16 +44,20 @@ def ratings_recommendations(ratings: DataFrame, listeners) -> DataFrame:
     return rec.exclude_rated(scores, profile)
 
 
-def recommend_from_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rating log to ranked recommendations for a listener set in one job."""
+def recommend_from_ratings(spark: SparkSession, data_dir: str,
+                           user_ids: Iterable[int] | None = None) -> DataFrame:
+    """Raw rating log to ranked recommendations for the listeners ``user_ids``
+    in one job; by default for those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    return rec.rank_ascending(ratings_recommendations(ratings, listener_set(ratings)))
+    return rec.rank_ascending(ratings_recommendations(ratings, user_ids or latest_listeners(ratings)))
 
 
-def top_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """The ``n`` best co-occurrence recommendations for a listener set."""
+def top_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N,
+                        user_ids: Iterable[int] | None = None) -> DataFrame:
+    """The ``n`` best co-occurrence recommendations for the listeners
+    ``user_ids``; by default for those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    return rec.best_first(ratings_recommendations(ratings, listener_set(ratings)), n)
+    return rec.best_first(ratings_recommendations(ratings, user_ids or latest_listeners(ratings)), n)
 
 
 def top_n_all_users(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
@@ -73,33 +79,34 @@ def top_n_all_users(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataF
 def similarity_scores(ratings: DataFrame, profile: DataFrame, by_user: bool) -> DataFrame:
     """``Σ r · s(a, b)`` over profile rows, for co-rated partners ``b``.
 
-    Only pairs that touch a profile artist are formed, and each such pair
-    once: the co-rater join keeps ``a < b`` where either side is a profile
-    artist, the similarity is computed on that triangle and mirrored, and
-    rows are then keyed by their profile side.
+    A listener's cells of profile artists meet all of their cells, so a small
+    profile costs few pairs. A pair of two profile artists is formed once, and
+    its similarity is mirrored.
     """
-    cur = rt.current_ratings(ratings)
+    cur = stable(rt.current_ratings(ratings))
     artists = profile.select("artist_id").distinct()
     flagged = (cur.join(artists.withColumn("in_profile", F.lit(True)), "artist_id", "left")
                .select("user_id", "artist_id", "rating",
                        F.coalesce("in_profile", F.lit(False)).alias("in_profile")))
-    left = flagged.select("user_id", F.col("artist_id").alias("item_a"),
-                          F.col("rating").alias("rating_a"), F.col("in_profile").alias("p_a"))
+    left = flagged.where("in_profile").select("user_id", F.col("artist_id").alias("item_a"),
+                                              F.col("rating").alias("rating_a"))
     right = flagged.select("user_id", F.col("artist_id").alias("item_b"),
-                           F.col("rating").alias("rating_b"), F.col("in_profile").alias("p_b"))
-    touching = (F.col("item_a") < F.col("item_b")) & (F.col("p_a") | F.col("p_b"))
-    pairs = salted_join(left, right, "user_id", condition=touching)
+                           F.col("rating").alias("rating_b"), "in_profile")
+    once = F.when(F.col("in_profile"), F.col("item_a") < F.col("item_b")).otherwise(True)
+    pairs = salted_join(left, right, "user_id", condition=once)
     sims = matrices.mirror_triangle(sim.similarity_from_sums(sim.pair_sums(pairs)), "similarity")
-    cells = sims.join(artists.select(F.col("artist_id").alias("item_a")), "item_a", "left_semi")
+    cells = stable(sims.join(artists.select(F.col("artist_id").alias("item_a")), "item_a", "left_semi"))
     if by_user:
         return rec.recommend_per_user(cells, profile, value="similarity")
     return rec.recommend_from_cells(cells, profile, value="similarity")
 
 
-def recommend_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unrated artists for a listener set, weighted by Pearson similarity."""
+def recommend_by_similarity(spark: SparkSession, data_dir: str,
+                            user_ids: Iterable[int] | None = None) -> DataFrame:
+    """Unrated artists for the listeners ``user_ids``, weighted by Pearson
+    similarity; by default for those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    profile = rt.user_profile(ratings, listener_set(ratings))
+    profile = rt.user_profile(ratings, user_ids or latest_listeners(ratings))
     return similarity_scores(ratings, profile, by_user=False).select("artist_id", "score")
 
 

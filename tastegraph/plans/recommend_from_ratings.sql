@@ -1,5 +1,5 @@
 WITH counted AS (SELECT user_id, artist_id, rating FROM ratings WHERE artist_id IS NOT NULL AND rating IS NOT NULL),
-prof AS (SELECT artist_id, rating FROM counted WHERE user_id IN (SELECT user_id FROM (SELECT DISTINCT user_id FROM ratings) ORDER BY user_id LIMIT 3)),
+prof AS (SELECT artist_id, rating FROM counted WHERE user_id IN (SELECT user_id FROM ratings WHERE rated_at = (SELECT max(rated_at) FROM ratings))),
 w AS (
   SELECT a.artist_id AS item_a, b.artist_id AS item_b, sum(CAST(floor((a.rating + b.rating) / 2.0) AS BIGINT)) AS weight
   FROM counted a JOIN counted b ON a.user_id = b.user_id

@@ -1,2 +1,2 @@
 SELECT artist_id, rating FROM ratings
-WHERE user_id IN (SELECT user_id FROM (SELECT DISTINCT user_id FROM ratings) ORDER BY user_id LIMIT 3) AND artist_id IS NOT NULL AND rating IS NOT NULL
+WHERE user_id IN (SELECT user_id FROM ratings WHERE rated_at = (SELECT max(rated_at) FROM ratings)) AND artist_id IS NOT NULL AND rating IS NOT NULL

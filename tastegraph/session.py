@@ -47,9 +47,11 @@ def output_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/") + "/outputs"
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job``."""
-    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, output: str | None = None) -> str:
+    """The folder ``output`` that a caller names for the files of ``job``, or a
+    new, unique one."""
+    return (output.rstrip("/") if output
+            else f"{output_root(spark)}/{job}/{uuid.uuid4().hex}")
 
 
 def table_path(data_dir: str, name: str) -> str:

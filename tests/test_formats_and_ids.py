@@ -6,9 +6,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tastegraph.operators import ids, matrices
+from tastegraph.plans import files
 from tastegraph.plans.files import item_vector_lines, pack_records, user_vector_lines
 from tastegraph.sinks.text import (
     read_sequence_documents,
@@ -233,3 +235,33 @@ def test_missing_names_and_ids_fail(spark):
     encoded = spark.createDataFrame([(1, 7, 0)], "line_id bigint, src_id bigint, dst_id bigint")
     with pytest.raises(Exception, match="missing from the id dictionary"):
         ids.decode_edges(encoded, partial).collect()
+
+
+@pytest.mark.parametrize("line, valid", [
+    ("1\t2\t3", True), (" 1\t2\t3 \r", True), ("1\t2\t3\t", True),
+    ("1\r\t2\t3", False), ("1\t2\n\t3", False), ("1\t2\t3\f", False), ("1\t2\t3\u0085", False)])
+def test_only_whole_fields_of_digits_are_numbers(spark, line, valid):
+    lines = spark.createDataFrame([("f", 1, line)], "path string, line_no bigint, line string")
+    row = ingest_rating_lines(lines).first()
+    assert row.valid is valid and row.line == line
+
+
+def test_ingested_files_add_to_the_tables_of_the_named_folder(spark, small_dir, scratch):
+    out = f"{scratch}/ingested"
+    rows = [files.ingest_rating_files(spark, small_dir, output=out) for _ in range(2)][0]
+    good = rows.where("valid").select("user_id", "artist_id", "rating")
+    assert spark.read.parquet(f"{out}/ratings").exceptAll(good.unionAll(good)).count() == 0
+    assert spark.read.parquet(f"{out}/ratings").count() == 2 * good.count()
+    bad = spark.read.parquet(f"{out}/quarantine").distinct()
+    lines = spark.read.parquet(f"{small_dir}/rating_lines.parquet").select("path", "line_no", "line")
+    assert bad.exceptAll(lines).count() == 0 and bad.count() == rows.where("not valid").distinct().count()
+
+
+def test_stored_vector_lines_are_in_order_and_complete(spark, small_dir, scratch):
+    for job, key, order in ((files.packs_to_user_vectors, "user_id", int),
+                            (files.user_vectors_to_cooccurrence, "item_a", str)):
+        out = f"{scratch}/{job.__name__}"
+        result = {r[key]: r.line for r in job(spark, small_dir, output=out).collect()}
+        lines = [r.value for r in spark.read.text(f"{out}/lines").select(
+            "value", "_metadata.file_name", F.monotonically_increasing_id().alias("at")).orderBy("file_name", "at").collect()]
+        assert lines == [result[k] for k in sorted(result, key=order)]

@@ -2,7 +2,8 @@
 
 The golden set has ten ratings where no artist has two raters and every
 rating is even; the edge set adds odd sums, a correlation other than 0 or 1
-and ids of unequal width. The numbers are made up for the tests.
+and ids of unequal width. The golden ratings are a published sample; the edge
+set is made up for the tests.
 """
 
 from __future__ import annotations

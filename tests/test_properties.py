@@ -84,18 +84,19 @@ def test_approximations_within_bounds(spark, small_dir):
     assert est.where(F.abs(F.col("raters") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
 
 
-def test_corated_estimates_track_exact_counts(spark, small_dir):
-    est = rating_log.approx_corated_counts(spark, small_dir)
-    exact = rating_log.common_raters(spark, small_dir).where("item_a < item_b")
-    ratings = rt.counted_ratings(rating_log.load_ratings(spark, small_dir))
-    n = ratings.select("artist_id").distinct().count()
-    assert est.count() == n * (n - 1) // 2
-    joined = est.join(exact.select("item_a", "item_b", "n"), ["item_a", "item_b"], "left").fillna(0)
-    sizes = ratings.groupBy("artist_id").agg(F.count_distinct("user_id").alias("s"))
-    bound = (joined.join(sizes.select(F.col("artist_id").alias("item_a"), F.col("s").alias("sa")), "item_a")
-             .join(sizes.select(F.col("artist_id").alias("item_b"), F.col("s").alias("sb")), "item_b"))
-    # The inclusion-exclusion error is a small share of the union.
-    assert bound.where(F.abs(F.col("corated") - F.col("n")) > 0.05 * (F.col("sa") + F.col("sb"))).count() == 0
+def test_corated_estimates_stay_within_the_root_of_the_common_audience(spark, small_dir):
+    # Made-up ratings: one artist that 20,000 listeners rated and twenty niche
+    # ones with 400 raters each, half of whom also rated the popular one.
+    niche = spark.range(20 * 400).select(
+        (F.col("id") % 400 + F.when(F.col("id") % 2 == 0, 0).otherwise(100_000) + 400 * F.floor(F.col("id") / 400))
+        .alias("user_id"), (F.floor(F.col("id") / 400) + 2).alias("artist_id"))
+    rows = spark.range(20_000).select(F.col("id").alias("user_id"), F.lit(1).cast("bigint").alias("artist_id"))
+    made = rows.unionByName(niche).withColumn("rating", F.lit(5).cast("bigint"))
+    for ratings in (made, rating_log.load_ratings(spark, small_dir)):
+        pairs = matrices.common_raters(ratings).where("item_a < item_b").select("item_a", "item_b", F.col("n").alias("m"))
+        both = matrices.approx_corated_counts(ratings).join(pairs, ["item_a", "item_b"], "full").fillna(0).cache()
+        assert both.where("m = 0 or abs(n - m) > 10 * sqrt(m)").count() == 0
+        assert both.where("m > 100 and n > 0").count() == both.where("m > 100").count()
 
 
 def _plan(df) -> str:
@@ -120,22 +121,21 @@ def test_listener_filter_reaches_the_scan(spark, small_dir):
     assert os.path.basename(small_dir) in plan
 
 
-def test_salted_join_spreads_a_hot_listener(spark):
-    from tastegraph.operators.skew import hot_keys, salted_join
+def test_no_join_key_holds_more_than_a_block_on_either_side(spark):
+    from tastegraph.operators.skew import block_pairs, salted_join
     # Made-up ratings: listener 1 holds most rows, the others a few each.
-    rows = [(1, a, a % 7) for a in range(300)] + [(u, a, 1) for u in range(2, 40) for a in range(3)]
+    rows = [(1, a, a % 7) for a in range(1000)] + [(u, a, 1) for u in range(2, 40) for a in range(3)]
     df = spark.createDataFrame(rows, "user_id bigint, artist_id bigint, rating bigint")
     left = df.select("user_id", F.col("artist_id").alias("a"), F.col("rating").alias("ra"))
     right = df.select("user_id", F.col("artist_id").alias("b"), F.col("rating").alias("rb"))
-    hot = {r["user_id"]: r["__buckets"] for r in hot_keys(left, "user_id", hot_rows=50).collect()}
-    assert hot == {1: 6}
-    salted = salted_join(left, right, "user_id", F.col("a") <= F.col("b"), hot_rows=50)
-    plain = left.join(right, "user_id").where(F.col("a") <= F.col("b"))
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    per_bucket = (left.join(F.broadcast(hot_keys(left, "user_id", hot_rows=50)), "user_id")
-                  .select(F.pmod(F.xxhash64("a", "ra"), F.col("__buckets")).alias("s"))
-                  .groupBy("s").count().collect())
-    assert len(per_bucket) == 6 and max(r["count"] for r in per_bucket) < 300
+    for side in block_pairs(left, right, "user_id", block_rows=50):
+        counts = side.groupBy("user_id", "__i", "__j").count()
+        assert counts.agg(F.max("count")).first()[0] < 2 * 50
+        assert counts.where("user_id = 1").count() == 20 * 20
+    for other in (right, right.where("b < 3")):  # both sides hot, or the left one only
+        salted = salted_join(left, other, "user_id", F.col("a") <= F.col("b"), block_rows=50)
+        plain = left.join(other, "user_id").where(F.col("a") <= F.col("b"))
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
 
 def test_exploding_vectors_gives_back_the_ratings(spark, small_dir):
