@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +34,16 @@ def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
     chosen = (known.where("__label = 0").orderBy(*by_hash).limit(per_class)
               .unionByName(known.where("__label = 1").orderBy(*by_hash).limit(per_class)))
     return docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+
+
+def sample_features(rows: pa.Table, kind: type) -> tuple[list[np.ndarray], np.ndarray]:
+    """The features and labels of a collected sample, in an order that depends
+    on the rows alone, so that a rerun learns the same model.
+
+    The arrays are views of ``rows``: texts of very unequal length take no more
+    memory than they need.
+    """
+    labels = rows.column(0).to_numpy().astype(float)
+    features = [v.as_buffer() for v in rows.column(1)]
+    order = sorted(range(len(labels)), key=lambda i: (labels[i], crc32(features[i])))
+    return [np.frombuffer(features[i], kind) for i in order], labels[order]

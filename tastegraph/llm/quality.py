@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.labelled import training_rows
+from tastegraph.llm.labelled import sample_features, training_rows
 from tastegraph.llm.texts import map_texts
 
 PASSAGE = 1024   # bytes
@@ -147,14 +147,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     rows = map_texts(marked, "label", "text", "passages binary", start).toArrow()
     model = QualityModel()
-    y = rows["label"].to_numpy().astype(float)
-    passages = [p.as_py() for p in rows["passages"]]
+    passages, y = sample_features(rows, np.float32)
     if len(y) == 0 or y.min() == y.max():
         model.constant = 1.0
         return model
-    order = np.lexsort((passages, y))
-    model.fit([np.frombuffer(passages[i], np.float32).reshape(-1, WIDTH).astype(float)
-               for i in order], y[order])
+    model.fit([p.reshape(-1, WIDTH).astype(float) for p in passages], y)
     return model
 
 

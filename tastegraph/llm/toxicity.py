@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.labelled import training_rows
+from tastegraph.llm.labelled import sample_features, training_rows
 from tastegraph.llm.texts import map_texts
 
 # Lengths of the n-grams in bytes, and how many buckets they are hashed to. The
@@ -98,12 +98,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     marked = sample.select(F.col("__label").alias("label"), F.col(text_col).alias("text"))
     rows = map_texts(marked, "label", "text", "buckets binary",
                      lambda: lambda text: (ngram_buckets(text).tobytes(),)).toArrow()
-    y = rows["label"].to_numpy().astype(float)
-    buckets = [b.as_py() for b in rows["buckets"]]
+    buckets, y = sample_features(rows, np.int32)
     if len(y) == 0 or y.min() == y.max():
         return ToxicityModel(None, -5.0)
-    order = np.lexsort((buckets, y))
-    return _fit([np.frombuffer(buckets[i], np.int32) for i in order], y[order])
+    return _fit(buckets, y)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
