@@ -18,10 +18,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tastegraph.plans import files, ids, rating_log, recommend, similarity
+from tastegraph.plans import evaluation, factors, files, ids, rating_log, recommend, similarity
 from tastegraph.session import build_session
 
-_MODULES = (rating_log, similarity, recommend, files, ids)
+_MODULES = (rating_log, similarity, recommend, evaluation, factors, files, ids)
 
 
 def jobs() -> dict[str, Callable]:

@@ -87,10 +87,14 @@ def pair_moments(pairs: DataFrame) -> DataFrame:
                        (vy.cast("double") / n).alias("syy"))
 
 
+def with_similarity(sums: DataFrame) -> DataFrame:
+    """``pair_sums``-shaped rows with their guarded Pearson similarity."""
+    return sums.withColumn("similarity", guarded_pearson(*_scaled_moments(sums)))
+
+
 def similarity_from_sums(sums: DataFrame) -> DataFrame:
     """Guarded Pearson similarity from ``pair_sums``-shaped rows."""
-    c, vx, vy = _scaled_moments(sums)
-    return sums.select("item_a", "item_b", guarded_pearson(c, vx, vy).alias("similarity"))
+    return with_similarity(sums).select("item_a", "item_b", "similarity")
 
 
 def pearson_corated(current: DataFrame) -> DataFrame:

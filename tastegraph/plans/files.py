@@ -19,7 +19,13 @@ from tastegraph.operators.ratings import profile_rows
 from tastegraph.plans.recommend import load_profiles
 from tastegraph.plans.similarity import pearson_all_pairs_from
 from tastegraph.session import read_table, run_folder
-from tastegraph.sinks.text import cells_line, write_lines, write_sequence_documents, write_table
+from tastegraph.sinks.text import (
+    cells_line,
+    read_sequence_documents,
+    write_lines,
+    write_sequence_documents,
+    write_table,
+)
 from tastegraph.sources.rating_text import (
     ingest_rating_lines,
     packable_records,
@@ -324,3 +330,28 @@ def files_to_recommendations(spark: SparkSession, data_dir: str,
                 F.concat_ws("\t", F.col("artist_id").cast("string"), F.col("score").cast("string")),
                 order=[F.col("position")])
     return result
+
+
+def recommend_from_record_files(spark: SparkSession, model: str, profile: str, output: str) -> DataFrame:
+    """Score the artists that a profile lacks, lowest score first, from two
+    SequenceFiles.
+
+    ``model`` holds co-occurrence lines, one for each artist, and ``profile``
+    ``user⇥artist⇥rating`` records, all pooled into one profile. Records are joined
+    by single spaces into values; how they are grouped and the keys don't
+    matter. The folder ``output`` receives one ``artist⇥score`` line for each
+    artist in ``lines``, and malformed records in ``quarantine``.
+    """
+    records = (read_sequence_documents(spark, model)
+               .select(F.explode(F.split("value", " ")).alias("line")).where("line <> ''"))
+    cells, bad_model = parse_matrix_lines(records.withColumn("line_id", F.lit(0)))
+    rated = unpack_records(read_sequence_documents(spark, profile))
+    bad = bad_model.select(F.lit("model").alias("file"), "line").unionByName(
+        rated.where(~F.col("valid")).select(F.lit("profile").alias("file"), F.col("record").alias("line")))
+    write_table(bad, f"{output}/quarantine")
+    scores = rec.recommend_from_cells(cells, stable(rated.where("valid").select("artist_id", "rating")))
+    ranked = stable(rec.rank_ascending(scores).select("artist_id", "score", "position"))
+    write_lines(ranked, f"{output}/lines",
+                F.concat_ws("\t", F.col("artist_id").cast("string"), F.col("score").cast("string")),
+                order=[F.col("position")])
+    return ranked

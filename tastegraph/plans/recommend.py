@@ -60,18 +60,24 @@ def top_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N,
     return rec.best_first(ratings_recommendations(ratings, user_ids or latest_listeners(ratings)), n)
 
 
-def top_n_all_users(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Ten unrated artists for every listener of the log, by co-occurrence.
+def top_n_from_ratings(ratings: DataFrame, n: int, listeners: DataFrame | None = None) -> DataFrame:
+    """The ``n`` best unrated artists of each listener, or of the ``listeners``
+    given, by co-occurrence over all ``ratings``.
 
     ``W`` is materialised once (it is catalogue-sized) and checkpointed, then
     each listener's rows are multiplied with it; a window group limit keeps
     ``n`` rows per listener.
     """
-    ratings = load_ratings(spark, data_dir)
     cells = stable(matrices.cooccurrence(ratings))
     profiles = rt.counted_ratings(ratings).select("user_id", "artist_id", "rating")
-    scores = rec.recommend_per_user(cells, profiles)
-    return rec.best_first_per_user(scores, n)
+    if listeners is not None:
+        profiles = rt.in_listener_set(profiles, listeners)
+    return rec.best_first_per_user(rec.recommend_per_user(cells, profiles), n)
+
+
+def top_n_all_users(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """Ten unrated artists for every listener of the log, by co-occurrence."""
+    return top_n_from_ratings(load_ratings(spark, data_dir), n)
 
 
 # -- Pearson similarity computed from the rating log -------------------------

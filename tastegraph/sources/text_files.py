@@ -2,17 +2,17 @@
 
 ``read_text_lines`` turns text files into the ``(path, line_no, line)`` rows
 the parsers take. Line numbers are 1-based within each file and follow file
-order however the files are split: rows are ordered by file, split start and
-position in the split, numbered densely, and each file's first number is
-subtracted.
+order however the files are split: a line's place in its split is added to the
+number of lines in the file's earlier splits, so no line is ever sorted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tastegraph.operators.ranking import dense_index
+from tastegraph.operators.ranking import dense_index, stable
 from tastegraph.sources.rating_text import ingest_rating_lines, unpack_rating_packs
 from tastegraph.sources.vector_lines import (
     parse_artist_vector_lines,
@@ -23,14 +23,14 @@ from tastegraph.sources.vector_lines import (
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path, line_no, line`` for every line of the text files at ``path``."""
-    raw = spark.read.text(path).select(
+    raw = stable(spark.read.text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
-        F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                 F.monotonically_increasing_id()).alias("__order"))
-    numbered = dense_index(raw, [F.col("__order")], "__n")
-    first = numbered.groupBy("path").agg(F.min("__n").alias("__first"))
-    return (numbered.join(F.broadcast(first), "path")
-            .select("path", (F.col("__n") - F.col("__first") + 1).alias("line_no"), "line"))
+        F.col("_metadata.file_block_start").alias("__split"), F.monotonically_increasing_id().alias("__at")))
+    splits = raw.groupBy("path", "__split").agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy("path").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("path", "__split", "__first", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__before"))
+    return raw.join(before, ["path", "__split"]).select(
+        "path", (F.col("__at") - F.col("__first") + F.col("__before") + 1).alias("line_no"), "line")
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
