@@ -3,7 +3,7 @@ scaled by naive Bayes log-count ratios (Wang and Manning, 2012)."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,102 +12,152 @@ from pyspark.sql import functions as F
 from tastegraph.llm.labelled import sample_features, training_rows
 from tastegraph.llm.texts import map_texts
 
-# Lengths of the n-grams in bytes, and how many buckets they are hashed to. The
-# long ones hold the beginnings of words, which tell more than what is inside.
+# Lengths of the n-grams in bytes. The long ones hold the beginnings of words,
+# which tell more than what is inside.
 NGRAMS = (4, 6, 8)
-BUCKETS = 1 << 20
-# Buckets count if their log-count ratio, times the root of the number of training
-# texts that have them, reaches this. What chance may explain is no evidence.
+# An n-gram counts if its log-count ratio, times the root of the number of training
+# texts that have it, reaches this. What chance may explain is no evidence.
 LEAST_GAIN = 6.0
-# A text is read in pieces of this many bytes, so memory stays bounded.
-PIECE = 1 << 20
+# Texts are judged by passages of this many bytes.
+PASSAGE = 4096
+# So many passages of a text are learned from at most, which bounds the sample.
+LEARNED = 64
 
 
-def ngram_buckets(text: bytes) -> np.ndarray:
-    """The distinct buckets of the text's n-grams, A-Z lower-cased."""
-    present = np.zeros(BUCKETS, bool)
+def text_passages(text: bytes, size: int) -> Iterator[bytes]:
+    """Passages that together hold the whole text, one every ``size`` bytes,
+    A-Z lower-cased. They overlap so far that no n-gram is cut."""
     # Words at either end get a border like those in the middle.
-    data = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
-    for start in range(0, len(data), PIECE):
-        piece = data[start:start + PIECE + max(NGRAMS) - 1].astype(np.uint32)
-        code = np.zeros(len(piece), np.uint32)
-        for n in range(1, min(max(NGRAMS), len(piece)) + 1):
-            code = code[:len(piece) - n + 1] * np.uint32(0x01000193) ^ piece[n - 1:]
-            if n in NGRAMS:
-                present[(code + np.uint32(n)) * np.uint32(0x9E3779B1) >> np.uint32(12)] = True
-    return np.flatnonzero(present).astype(np.int32)
-
-
-@dataclass
+    data = b" " + text.lower() + b" "
+    overlap = max(NGRAMS) - 1
+    return (data[i:i + size + overlap] for i in range(0, max(1, len(data) - overlap), size))
+
+
+def ngram_hashes(passage: bytes) -> np.ndarray:
+    """The hash of each n-gram of the passage. It has 32 bits, so that long texts
+    rarely have the hash of an n-gram that they don't have."""
+    data = np.frombuffer(passage, np.uint8).astype(np.uint32)
+    code, found = np.zeros(len(data), np.uint32), [np.zeros(0, np.uint32)]
+    for n in range(1, min(max(NGRAMS), len(data)) + 1):
+        code = code[:len(data) - n + 1] * np.uint32(0x01000193) ^ data[n - 1:]
+        if n in NGRAMS:
+            found.append((code + np.uint32(n)) * np.uint32(0x9E3779B1))
+    return np.concatenate(found)
+
+
+def passage_hashes(text: bytes) -> np.ndarray:
+    """What is learned from a text: the number of its passages, how many distinct
+    n-grams each has, and their hashes. Of very long texts, passages at even
+    distances are taken."""
+    passages = list(text_passages(text, PASSAGE))
+    taken = np.linspace(0, len(passages) - 1, min(len(passages), LEARNED)).astype(int)
+    hashes = [np.unique(ngram_hashes(passages[i])) for i in taken]
+    return np.concatenate([np.array([len(hashes), *map(len, hashes)], np.uint32), *hashes])
+
+
 class ToxicityModel:
-    """Weight of each bucket and the bias; without weights, a fixed score."""
+    """Weights of n-grams, by their sorted hashes, and the bias."""
+
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray, bias: float):
+        self.hashes, self.weights, self.bias = hashes, weights, bias
+        # Tells of most n-grams at once that they have no weight.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[hashes >> np.uint32(12)] = True
 
-    weights: np.ndarray | None
-    bias: float
+    def places(self, passage: bytes) -> np.ndarray:
+        """Where the n-grams of the passage that have a weight stand."""
+        found = ngram_hashes(passage)
+        found = found[self.maybe[found >> np.uint32(12)]]
+        place = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        return place[self.hashes[place] == found]
 
     def score(self, text: bytes) -> float:
-        total = self.bias
-        if self.weights is not None:
-            total += float(self.weights[ngram_buckets(text)].sum())
+        """The probability that the text or a passage of it is toxic.
+
+        The odds are the mean of the passages' odds. A single toxic passage can
+        raise them, but more passages without evidence don't.
+        """
+        # Two neighbouring halves are a passage, so what one border cuts is whole in another.
+        halves = [self.places(p) for p in text_passages(text, PASSAGE // 2)]
+        sums = [self.weights[np.unique(np.concatenate(pair))].sum() for pair in zip(halves, halves[1:] or halves)]
+        total = self.bias + np.logaddexp.reduce(sums) - np.log(len(sums))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+def _telling(hashes: list[np.ndarray], labels: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that tell the classes apart, and their log-count ratios. A
+    text counts once, in equal parts for its passages."""
+    kept = []
+    for part in range(16):  # one range of hashes after the other, to save memory
+        some = [h[h >> np.uint32(28) == part] for h in hashes]
+        lengths = [len(h) for h in some]
+        found, place = np.unique(np.concatenate(some), return_inverse=True)
+        count = [np.bincount(place, np.repeat((labels == y) / sizes, lengths), len(found)) for y in (0, 1)]
+        ratio = (np.log((count[1] + 1) / (labels.sum() + 2))
+                 - np.log((count[0] + 1) / ((1 - labels).sum() + 2)))
+        telling = np.abs(ratio) * np.sqrt(count[0] + count[1]) >= LEAST_GAIN
+        kept.append((found[telling], ratio[telling]))
+    return np.concatenate([k[0] for k in kept]), np.concatenate([k[1] for k in kept])
+
+
 def _fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 100,
          rate: float = 0.05, decay: float = 1e-3) -> ToxicityModel:
-    """Logistic regression on the scaled presence of each bucket."""
-    counts = {0: np.zeros(BUCKETS, np.int32), 1: np.zeros(BUCKETS, np.int32)}
-    for row, label in zip(rows, labels):
-        counts[int(label)][row] += 1  # a row has no bucket twice
-    ratio = (np.log((counts[1] + 1) / (labels.sum() + 2))
-             - np.log((counts[0] + 1) / ((1 - labels).sum() + 2)))
-    # Buckets that hardly tell the classes apart are left out.
-    telling = np.abs(ratio) * np.sqrt(counts[0] + counts[1]) >= LEAST_GAIN
-    rows = [row[telling[row]] for row in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    flat = np.concatenate(rows)  # may be empty: then only the bias is learned
-    used, flat = np.unique(flat, return_inverse=True)
-    scale = ratio[used]
+    """Logistic regression on the scaled presence of each n-gram in a text's
+    passages, whose odds are averaged as in ``ToxicityModel.score``."""
+    sizes = np.array([int(row[0]) for row in rows])
+    hashes = [row[size + 1:] for row, size in zip(rows, sizes)]
+    used, scale = _telling(hashes, labels, sizes)
+    first_passage = np.cumsum(sizes) - sizes
+    owner, flat = [], []
+    for row, size, start, own in zip(rows, sizes, first_passage, hashes):
+        telling = np.isin(own, used)
+        owner.append(np.repeat(np.arange(start, start + size), row[1:size + 1])[telling])
+        flat.append(np.searchsorted(used, own[telling]))
+    owner, flat = np.concatenate(owner), np.concatenate(flat)  # may be empty: then only the bias is learned
     value = scale[flat]
     w, bias = np.zeros(len(used)), 0.0
     first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     share = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
     for step in range(1, steps + 1):
-        total = np.bincount(owner, w[flat] * value, len(rows)) + bias
+        sums = np.bincount(owner, w[flat] * value, sizes.sum())
+        joint = np.logaddexp.reduceat(sums, first_passage)
+        total = joint - np.log(sizes) + bias
         error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels) * share
-        slope = np.append(np.bincount(flat, error[owner] * value, len(used)) + decay * w,
+        # A passage answers for as much of the error as it has of the odds.
+        part = np.repeat(error, sizes) * np.exp(sums - np.repeat(joint, sizes))
+        slope = np.append(np.bincount(flat, part[owner] * value, len(used)) + decay * w,
                           error.sum())
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope ** 2
         move = rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
         w, bias = w - move[:-1], bias - move[-1]
-    weights = np.zeros(BUCKETS, np.float32)
-    weights[used] = w * scale
-    return ToxicityModel(weights, float(bias))
+    return ToxicityModel(used, w * scale, float(bias))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic",
                    per_class: int = 2000) -> ToxicityModel:
-    """Learn from at most ``per_class`` labelled texts of each class.
+    """Learn from at most ``per_class`` labelled texts of each class, passage
+    by passage.
 
-    Executors turn the texts into bucket numbers; only those of the bounded
+    Executors turn the texts into hashes of n-grams; only those of the bounded
     sample reach the driver. With no text of one of the classes there is
     nothing to tell apart, and every document scores near 0.
     """
     sample = training_rows(docs, labels, id_col, text_col, label_col, per_class)
     marked = sample.select(F.col("__label").alias("label"), F.col(text_col).alias("text"))
-    rows = map_texts(marked, "label", "text", "buckets binary",
-                     lambda: lambda text: (ngram_buckets(text).tobytes(),)).toArrow()
-    buckets, y = sample_features(rows, np.int32)
+    rows = map_texts(marked, "label", "text", "hashes binary",
+                     lambda: lambda text: (passage_hashes(text).tobytes(),)).toArrow()
+    hashes, y = sample_features(rows, np.uint32)
     if len(y) == 0 or y.min() == y.max():
-        return ToxicityModel(None, -5.0)
-    return _fit(buckets, y)
+        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -5.0)
+    return _fit(hashes, y)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``(id, score)`` for each row of ``docs``: the probability that the
-    whole text is toxic.
+    text is toxic, in whole or in a passage, however long it is.
 
     A null text counts as empty; repeated rows each get their row; an empty
     table gives an empty result; other columns are ignored.

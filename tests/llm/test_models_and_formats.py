@@ -57,6 +57,22 @@ def test_toxicity_of_held_out_documents(spark):
     assert score_toxicity(docs, train_toxicity(docs, labels.limit(0), label_col="mark")).where("score > 0.1").isEmpty()
 
 
+def test_toxicity_of_very_long_documents(spark):
+    docs, labels = labelled_rows(spark, insult)
+    model = train_toxicity(docs, labels, label_col="mark")
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Made-up words of any letters, so that a megabyte has very many n-grams.
+    clean = [" ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(155_000)) for _ in range(4)]
+    plain = [prose(rng, 130_000) for _ in range(2)]
+    rude = insult(rng, insult(rng, prose(rng, 100)))
+    mixed = [f"{t[:at]} {rude} {t[at:]}" for t in clean + plain for at in (0, 500_000, len(t))]
+    rows = [(i, t) for i, t in enumerate(clean + plain + mixed)]
+    assert min(len(t) for _, t in rows) > 900_000
+    got = dict(score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect())
+    assert [got[i] >= 0.5 for i, _ in rows] == [False] * 6 + [True] * len(mixed)
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = labelled_rows(spark, lambda rng, text: text.replace(" ", "!! ") if rng.random() < 0.5 else
                                  " ".join(w for w in text.split(" ")[:20] for _ in range(12)))
