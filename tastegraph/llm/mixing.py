@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from functools import reduce
 from math import log
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,10 +68,10 @@ def domain_model(docs: DataFrame, labelled: DataFrame, domains: list[str], id_co
     return stable(told), [log((common.get(d, 0) + 1) / total) for d in domains]
 
 
-def likeliest_domain(docs: DataFrame, weights: DataFrame, start: list[float], id_col: str,
-                     text_col: str) -> DataFrame:
-    """``(row, id, tokens, likeliest)``: the size of each document in tokens and
-    the place in the list of the domain that its tokens speak for.
+def domain_evidence(docs: DataFrame, weights: DataFrame, start: list[float], id_col: str,
+                    text_col: str) -> DataFrame:
+    """``(row, id, tokens, sums)``: the size of each document in tokens and its
+    log-likelihood in each domain.
 
     The table of weights is bounded. Its tokens are looked for within each row,
     so only the few that are evidence become rows of their own.
@@ -84,26 +86,35 @@ def likeliest_domain(docs: DataFrame, weights: DataFrame, start: list[float], id
         F.array_intersect("all", telling), _variety("all")).alias("found"))
         .select("row", "id", "tokens", F.explode_outer("found").alias("token")))
     of = range(len(start))
-    sums = words.join(weights, "token", "left").groupBy("row", "id", "tokens").agg(F.array(
+    return words.join(weights, "token", "left").groupBy("row", "id", "tokens").agg(F.array(
         *(F.coalesce(F.sum(f"w_{i}"), F.lit(0.0)) + start[i] for i in of)).alias("sums"))
-    return sums.select("row", "id", "tokens", (F.array_position("sums", F.array_max("sums")) - 1).cast("int").alias("likeliest"))
 
 
-def domain_posteriors(classified: DataFrame, labelled: DataFrame, domains: list[str], id_col: str,
-                      domain_col: str) -> DataFrame:
-    """Add the probabilities ``p_0, p_1, ...`` of the domains: how often the
-    labelled documents with the same likeliest domain belong to each."""
-    known = labelled.select(F.col(id_col).alias("id"), F.col(domain_col).alias("domain")).dropDuplicates(["id"])
-    pairs = classified.join(known, "id").groupBy("likeliest", "domain").count().collect()  # domains squared
-    count = {(r["likeliest"], r["domain"]): r["count"] for r in pairs}
-    of = range(len(domains))
-    total = [sum(count.get((i, d), 0) for d in domains) + 1 for i in of]
-
-    def chance(place: int) -> Column:
-        return F.get(F.array(*(F.lit((count.get((i, domains[place]), 0) + 1 / len(domains)) / total[i]) for i in of)),
-                     F.col("likeliest"))
+def domain_posteriors(evidence: DataFrame, labelled: DataFrame, domains: list[str], start: list[float],
+                      id_col: str, domain_col: str) -> DataFrame:
+    """Add each document's own probabilities ``p_0, p_1, ...`` of the domains.
 
-    return classified.select("*", *(chance(i).alias(f"p_{i}") for i in of))
+    Naive Bayes is far too sure, as it takes tokens for independent. A logistic
+    regression from the log-likelihoods to the domains of all labelled documents
+    corrects that: on average, the probabilities are as high as the domains are
+    common among them.
+    """
+    of = range(len(domains))
+    place = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
+    known = labelled.select(F.col(id_col).alias("id"), place.cast("double").alias("label")).where(
+        "label >= 0").dropDuplicates(["id"])
+    # One document without evidence, shared by all domains, stands for what no label tells.
+    unknown = evidence.sparkSession.createDataFrame([(start, float(i), 1 / len(domains)) for i in of],
+                                                    "sums array<double>, label double, weight double")
+    rows = evidence.join(known, "id").select("sums", "label", F.lit(1.0).alias("weight")).unionByName(unknown)
+    fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, maxIter=50).fit(
+        rows.select(array_to_vector("sums").alias("features"), "label", "weight"))
+    slopes, bias = fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist()
+    logits = F.array(*(reduce(Column.__add__, (F.col("sums")[j] * slopes[i][j] for j in of)) + bias[i] for i in of))
+    odds = evidence.withColumn("logits", logits).withColumn(
+        "odds", F.transform("logits", lambda x: F.exp(x - F.array_max("logits"))))
+    total = reduce(Column.__add__, (F.col("odds")[i] for i in of))
+    return odds.select("row", "id", "tokens", *((F.col("odds")[i] / total).alias(f"p_{i}") for i in of))
 
 
 def fit_rates(members: DataFrame, shares: list[float], steps: int = 40, tolerance: float = 1e-4) -> Column:
@@ -161,8 +172,8 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, floa
     domains = list(targets)
     shares = [targets[d] / sum(targets.values()) for d in domains]
     weights, start = domain_model(docs, labelled, domains, id_col, text_col, domain_col, per_domain, entries)
-    classified = stable(likeliest_domain(docs, weights, start, id_col, text_col))
-    members = domain_posteriors(classified, labelled, domains, id_col, domain_col)
+    evidence = stable(domain_evidence(docs, weights, start, id_col, text_col))
+    members = stable(domain_posteriors(evidence, labelled, domains, start, id_col, domain_col))
     rated = members.withColumn("rate", fit_rates(members, shares))
     draw = F.pmod(F.xxhash64("row", F.lit("draw")), F.lit(1_000_003)) / 1_000_003.0
     posterior = F.create_map(*(x for i, d in enumerate(domains) for x in (F.lit(d), F.col(f"p_{i}"))))

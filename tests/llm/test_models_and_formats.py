@@ -109,6 +109,24 @@ def test_mixture_meets_its_shares(spark):
     assert mix_domains(docs.limit(0), marked, {"plain": 0.8, "rude": 0.2}).count() == 0
 
 
+def test_close_calls_get_posteriors_between_the_clear_cases(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(900):  # "left" and "right" have the more of their own words, but never only those
+        own, other = ("lamp river stone quiet", "cloud paper amber violin")[::1 if i % 2 else -1]
+        words = [rng.choice((own if rng.random() < 0.9 else other).split()) for _ in range(3)]
+        rows.append((i, " ".join(words + prose(rng, 10).split()), "left" if i % 2 else "right"))
+    tests = [(1000, "lamp river stone quiet"), (1001, "lamp river stone cloud"), (1002, "lamp cloud"),
+             (1003, "lamp cloud paper amber"), (1004, "cloud paper amber violin")]
+    docs = spark.createDataFrame([r[:2] for r in rows] + tests, "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, domain string")
+    out = {r["doc_id"]: r for r in mix_domains(docs, labels, {"left": 0.8, "right": 0.2}).collect()}
+    left = [out[i]["posterior"]["left"] for i, _ in tests]
+    assert all(a > b for a, b in zip(left, left[1:])) and left[0] > 0.9 > 0.7 > left[2] > 0.3 > 0.1 > left[-1]
+    assert len({round(out[i]["rate"], 6) for i, _ in tests}) >= 4
+    assert abs(sum(out[r[0]]["posterior"]["left"] for r in rows) / len(rows) - 0.5) < 0.01
+
+
 def test_preference_pairs_give_back_both_conversations(spark):
     rng = random.Random(2)
     sides = ({}, {})
