@@ -17,6 +17,7 @@ from tastegraph.llm.secrets import RULES, scan_versions
 from tastegraph.llm.sharding import balanced_shards
 from tastegraph.llm.simhash import near_duplicates
 from tastegraph.llm.token_counts import count_tokens
+from tastegraph.llm.token_files import read_token_files, write_token_files
 from tastegraph.llm.toxicity import score_toxicity, train_toxicity
 from tastegraph.session import read_table, run_folder
 
@@ -26,6 +27,7 @@ SHARDS = 24
 SHINGLE_WORDS, MAX_BITS = 4, 4
 PASSAGE_WORDS = 10
 CONTEXT_TOKENS = 1024
+END_TOKEN = 1
 # Shares of the training mixture's tokens.
 MIXTURE = {"clean": 0.93, "junk": 0.05, "toxic": 0.02}
 
@@ -91,6 +93,16 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token ids, and say from the files where each
+    one lies and what it holds. ``output`` names the folder, which is new."""
+    folder = run_folder(spark, "token_files", output)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(read_table(spark, data_dir, "documents"), path, folder, END_TOKEN)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").cast("long").alias("ids_crc32"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has credentials in its text."""
     found = scan_versions(read_table(spark, data_dir, "documents"), run_folder(spark, "secret_ledger"))
