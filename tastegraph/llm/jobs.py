@@ -57,9 +57,9 @@ def shard_documents(docs: DataFrame) -> DataFrame:
     sized = docs.select(
         "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).cast("long").alias("text_crc32"), F.lit("rows").alias("law"),
-        F.unhex(F.md5(F.col("text").cast("binary"))).alias("same_text"))
+        F.xxhash64("doc_id", "text").alias("row"), F.unhex(F.md5(F.col("text").cast("binary"))).alias("same_text"))
     return balanced_shards(sized, "doc_id", "same_text", SHARDS).select(
-        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "row")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,8 +169,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
     ``component_id`` is the smallest id that links of at most ``max_bits``
     differing bits reach, the row's own id included. A null text has no words;
     a text without words has the fingerprint 0 and is linked like any other.
-    Copies meet once, as one fingerprint. Rows with a null id get the component
-    of their fingerprint, or null if no row of it has an id. Repeated rows each
+    Copies meet once, as one fingerprint. Rows with a null id link others like
+    any row; their component is null if no row in it has an id. Repeated rows each
     get their row, an empty table gives an empty result, and other columns are
     ignored.
     """
@@ -178,9 +178,12 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
         raise ValueError("max_bits must be from 1 to 15")
     prints = stable(map_texts(docs, id_col, text_col, "fingerprint long",
                               lambda: lambda text: (simhash(text, shingle),)))
-    nodes = stable(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")))
-    found = connected_components(link_fingerprints(nodes.where("node is not null"), max_bits))
-    named = nodes.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Fingerprints are linked, not ids: a row without an id may join others that have one.
+    nodes = stable(prints.groupBy("fingerprint").agg(F.min(id_col).alias("least")))
+    found = connected_components(link_fingerprints(nodes.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    members = stable(nodes.join(found, nodes["fingerprint"] == found["node"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
+    named = members.join(members.groupBy("component").agg(F.min("least").alias("component_id")), "component").select(
+        "fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

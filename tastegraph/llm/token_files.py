@@ -32,7 +32,7 @@ from tastegraph.operators.ranking import stable
 
 # A block is closed once it has so many ids; each stretch has so many.
 BLOCK, STRETCH = 1 << 18, 256
-# Words that a worker remembers before it starts afresh.
+# A worker remembers so many words, and as many from before.
 REMEMBERED = 500_000
 
 
@@ -99,26 +99,53 @@ class Code:
         return ids.T.reshape(-1)[:count]
 
 
+class _Letters(dict):
+    """How the tokenizer spells single letters before it joins them to tokens."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        text = self.tokenizer.normalizer.normalize_str(chr(letter)) if self.tokenizer.normalizer else chr(letter)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if self.tokenizer.pre_tokenizer else [(text, None)]
+        # Letters that come apart are left to the tokenizer, which a blank marks.
+        self[letter] = pieces[0][0] if len(pieces) == 1 and text.isalpha() else " "
+        return self[letter]
+
+
 class _Words(dict):
     """The token ids of the words that this worker has met."""
 
     def __init__(self, tokenizer: Tokenizer, kind: str):
         super().__init__()
-        self.tokenizer, self.kind = tokenizer, kind
-        # Whether white space only parts words, and a stop after a letter is a word of its own.
+        self.tokenizer, self.kind, self.letters, self.earlier = tokenizer, kind, _Letters(tokenizer), {}
+        # Whether white space only parts words, a stop after a letter is a word of
+        # its own, and a word of letters is what its letters spell.
         self.parts_words = all(self.of(f"{s}Ab{s}{s}c1,{s}") == self.of("Ab") + self.of("c1,") for s in " \t\n\r\f\v")
         self.parts_stops = all(self.of(f"Ab{stop}") == self.of("Ab") + self.of(stop) for stop in ".,")
+        self.spells = all(self.of(w) == self.spelt(w) for w in ("Strengths", "Übermäßig", "œuvre", "s", "Ll"))
 
     def of(self, text: str) -> bytes:
         return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def spelt(self, word: str) -> bytes | None:
+        """The ids of a word of Latin letters, straight from the vocabulary.
+        Such letters never join into others, which takes accents of their own."""
+        if not word.isalpha() or max(word) >= "\u0250" or " " in (spelling := word.translate(self.letters)):
+            return None
+        return array(self.kind, [t.id for t in self.tokenizer.model.tokenize(spelling)]).tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
-        if self.parts_stops and word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+        ids = self.earlier.get(word)
+        if ids is None and self.parts_stops and word[-1:] in (b".", b",") and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self.of(word.decode())
+        if ids is None:
+            text = word.decode()
+            ids = (self.spelt(text) if self.spells else None) or self.of(text)
         if len(word) <= 100:
             self[word] = ids
         return ids
