@@ -19,7 +19,8 @@ from tastegraph.session import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id isn't in ``dropped``; a null id stays."""
+    """The rows of ``docs`` whose id isn't in ``dropped``; a null id stays, and
+    rows that repeat an id go or stay together."""
     return docs.join(stable(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -30,9 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
-    groups = near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each group of near-copies, and
+    one of the rows that have it."""
+    groups = stable(near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS))
+    kept = _without(docs, groups.where("doc_id <> component_id"))
+    twice = stable(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    return _without(kept, twice).unionByName(kept.join(twice, "doc_id", "left_semi").select(docs.columns)
+                                             .dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,8 +55,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document its shard and its place there."""
-    return jobs.shard_documents(docs)
+    """Give every document its shard and its place there, and keep its columns."""
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    texts = docs.select(F.struct(*kept).alias("kept"), F.col("doc_id").alias("text_id"), F.xxhash64("doc_id", "text").alias("text_row"))
+    # Only ids and checksums are moved to find the places. Equal rows are one here, and meet all their places.
+    same = F.col("text_row").eqNullSafe(F.col("row")) & F.col("text_id").eqNullSafe(F.col("doc_id"))
+    return (texts.dropDuplicates(["text_id", "text_row"]).join(jobs.shard_documents(docs), same)
+            .select("kept.*", "shard", "slot"))
 
 
 STAGES = [
@@ -64,7 +74,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
+    """Apply all stages to the table ``documents``: the documents that stay, each
+    with its ``shard`` and its ``slot`` there. Null texts count as empty; an
+    empty table gives an empty result; further columns are kept."""
     docs = read_table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = stable(stage(spark, docs, data_dir))
