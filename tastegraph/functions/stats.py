@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def floor_half_sum(a: Column, b: Column) -> Column:
     """``floor((a + b) / 2)``, rounding toward negative infinity.
 
-    An arithmetic shift floors negative sums too, where integer division would
-    truncate toward zero.
+    Arithmetic shifts floor negative numbers too, where integer division would
+    truncate toward zero. Halving first keeps any two 64-bit numbers in range.
     """
-    return F.shiftright(a + b, 1)
+    return F.shiftright(a, 1) + F.shiftright(b, 1) + a.bitwiseAND(b).bitwiseAND(F.lit(1))
 
 
 def centred_moments(n: Column, sx: Column, sy: Column, sxy: Column,

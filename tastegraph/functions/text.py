@@ -17,8 +17,8 @@ RATING_WHITESPACE_CLASS = "[ \\t\\r]"
 WHITESPACE_CLASS = "[ \\t\\r\\n\\f\\x0B]"
 # White space that separates names in an edge list: space, tab, CR, LF.
 EDGE_WHITESPACE_CLASS = "[ \\t\\r\\n]"
-# White space removed from the end of a packed record value: space, CR, LF.
-PACK_TRAILING_CLASS = "[ \\r\\n]"
+# White space removed from the end of a packed record value: space, tab, CR, LF.
+PACK_TRAILING_CLASS = "[ \\t\\r\\n]"
 
 
 def _c(col: Column | str) -> Column:

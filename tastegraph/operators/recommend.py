@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions import floor_half_sum
 from tastegraph.operators.matrices import rating_cells
 from tastegraph.operators.ranking import dense_index, top_n, top_n_per_group
 from tastegraph.operators.skew import salted_join
@@ -85,26 +84,24 @@ def cooccurrence_scores(ratings: DataFrame, profile: DataFrame) -> DataFrame:
     """``Σ r · W(a, b)`` with ``W`` the co-occurrence of the whole log,
     restricted to candidates reached from a profile artist.
 
-    ``W`` is never materialised. Since ``W(a, b)`` sums
-    ``floor((r_i + r_j) / 2)`` over listeners' row pairs, the profile weight
-    of ``a`` can be folded into the left row and summed per
-    ``(listener, rating)`` first: the self-join then pairs at most one left
-    row per distinct rating value of a listener with that listener's cells.
-    Only the listeners who rated a profile artist take part on the left.
+    ``W`` is never materialised. ``W(a, b)`` sums ``floor((x + y) / 2)`` over the
+    listeners' row pairs, which is ``(x >> 1) + (y >> 1) + (x & y & 1)``. So three
+    sums over a listener's profile artists, weighted by the profile, say all that
+    is needed of them: of the weights, of the halves ``x >> 1`` and of the parities
+    ``x & 1``. The join has one row for each listener on its left, and only for
+    those who rated a profile artist.
     """
     cells = rating_cells(ratings)
-    weights = profile_weights(profile)
-    left = (cells.join(weights, "artist_id")
-            .groupBy("user_id", F.col("rating").alias("rating_a"))
-            .agg(F.sum(F.col("copies") * F.col("profile_weight")).alias("left_weight")))
-    right = cells.select("user_id", F.col("artist_id").alias("item_b"),
-                         F.col("rating").alias("rating_b"), F.col("copies").alias("copies_b"))
-    # A listener has few distinct ratings, so the pairs grow with their cells
-    # only and the planner's own splitting of large partitions is enough.
-    pairs = left.join(right, "user_id")
-    term = (F.col("left_weight") * F.col("copies_b")
-            * floor_half_sum(F.col("rating_a"), F.col("rating_b")))
-    return pairs.groupBy(F.col("item_b").alias("artist_id")).agg(F.sum(term).alias("score"))
+    weight, x, y = F.col("copies") * F.col("profile_weight"), F.col("rating"), F.col("rating_b")
+    left = (cells.join(profile_weights(profile), "artist_id").groupBy("user_id").agg(
+        F.sum(weight).alias("weights"), F.sum(weight * F.shiftright(x, 1)).alias("halves"),
+        F.sum(weight * x.bitwiseAND(F.lit(1))).alias("parities")))
+    right = cells.select("user_id", F.col("artist_id").alias("item_b"), x.alias("rating_b"),
+                         F.col("copies").alias("copies_b"))
+    term = F.col("copies_b") * (F.col("halves") + F.col("weights") * F.shiftright(y, 1)
+                                + F.col("parities") * y.bitwiseAND(F.lit(1)))
+    return (left.join(right, "user_id").groupBy(F.col("item_b").alias("artist_id"))
+            .agg(F.sum(term).alias("score")))
 
 
 def best_first(scores: DataFrame, n: int, key: str = "artist_id",
@@ -123,3 +120,22 @@ def best_first_per_user(scores: DataFrame, n: int, key: str = "artist_id",
 def _best_order(key: str, tie_digits: int | None) -> list[Column]:
     score = F.col("score") if tie_digits is None else F.round("score", tie_digits)
     return [score.desc(), F.col(key).asc()]
+
+
+def explain_scores(listed: DataFrame, cells: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``listed(user_id, artist_id, ...)`` with ``reasons``: what each artist that
+    the listener rated adds to the score of the listed one, largest first.
+
+    Only cells between a listener's own artists and their few listed ones are
+    looked up, so nothing is scored again. Artists that add nothing are left out.
+    """
+    weights = profile_weights(profiles, by_user=True).select("user_id", F.col("artist_id").alias("item_a"), "profile_weight")
+    asked = listed.select("user_id", F.col("artist_id").alias("item_b")).join(weights, "user_id")
+    parts = (asked.join(cells.select("item_a", "item_b", "weight"), ["item_a", "item_b"])
+             .groupBy("user_id", "item_a", "item_b").agg(F.sum(F.col("profile_weight") * F.col("weight")).alias("contribution"))
+             .where("contribution <> 0"))
+    order = F.struct((-F.col("contribution")).alias("least"), F.col("item_a").alias("artist_id"), "contribution")
+    reasons = parts.groupBy("user_id", F.col("item_b").alias("artist_id")).agg(F.array_sort(F.collect_list(order)).alias("reasons"))
+    return listed.join(reasons, ["user_id", "artist_id"], "left").withColumn("reasons", F.transform(
+        F.coalesce("reasons", F.array().cast(reasons.schema["reasons"].dataType)),
+        lambda r: F.struct(r.artist_id.alias("artist_id"), r.contribution.alias("contribution"))))

@@ -33,9 +33,18 @@ def corated_item_pairs(current: DataFrame) -> DataFrame:
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 
-def pair_sums(pairs: DataFrame) -> DataFrame:
-    """Integer sums per pair: ``n, sum_a, sum_b, sum_ab, sum_aa, sum_bb``."""
-    x, y = F.col("rating_a"), F.col("rating_b")
+def product_type(current: DataFrame) -> str:
+    """The type in which sums of rating products can't overflow: 64-bit numbers
+    unless some rating is very large (a few billion), then slower decimals."""
+    low, high, rows = current.agg(F.min("rating"), F.max("rating"), F.count(F.lit(1))).first()
+    largest = max(abs(low or 0), abs(high or 0), 1)
+    return "bigint" if largest ** 2 * rows < 1 << 63 else "decimal(38,0)"
+
+
+def pair_sums(pairs: DataFrame, products: str = "bigint") -> DataFrame:
+    """Integer sums per pair: ``n, sum_a, sum_b, sum_ab, sum_aa, sum_bb``.
+    ``products`` is the type to multiply in, see ``product_type``."""
+    x, y = F.col("rating_a").cast(products), F.col("rating_b").cast(products)
     return pairs.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sum_a"), F.sum(y).alias("sum_b"),
         F.sum(x * y).alias("sum_ab"), F.sum(x * x).alias("sum_aa"),
@@ -77,9 +86,9 @@ def _scaled_moments(sums: DataFrame):
                            F.col("sum_ab"), F.col("sum_aa"), F.col("sum_bb"))
 
 
-def pair_moments(pairs: DataFrame) -> DataFrame:
+def pair_moments(pairs: DataFrame, products: str = "bigint") -> DataFrame:
     """``Sxy, Sxx, Syy`` per pair, as exact integers divided once by ``n``."""
-    sums = pair_sums(pairs)
+    sums = pair_sums(pairs, products)
     c, vx, vy = _scaled_moments(sums)
     n = F.col("n").cast("double")
     return sums.select("item_a", "item_b", (c.cast("double") / n).alias("sxy"),
@@ -99,7 +108,7 @@ def similarity_from_sums(sums: DataFrame) -> DataFrame:
 
 def pearson_corated(current: DataFrame) -> DataFrame:
     """Pearson similarity of every co-rated pair ``a < b``."""
-    return similarity_from_sums(pair_sums(corated_item_pairs(current)))
+    return similarity_from_sums(pair_sums(corated_item_pairs(current), product_type(current)))
 
 
 def mirrored_similarity(current: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def mirrored_similarity(current: DataFrame) -> DataFrame:
 
 def item_self_similarity(current: DataFrame, key: str = "artist_id") -> DataFrame:
     """The diagonal: 1 when an artist's ratings vary, else 0."""
-    r = F.col("rating")
+    r = F.col("rating").cast("decimal(19,0)")
     sums = current.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.sum(r).alias("sum_a"), F.sum(r * r).alias("sum_aa"))
     n, sx, sxx = (F.col(c).cast("decimal(38,0)") for c in ("n", "sum_a", "sum_aa"))

@@ -1,5 +1,5 @@
 WITH vals AS (
-  SELECT pack_key, string_split(regexp_replace(value, '[ \r\n]+$', ''), ' ') AS pieces FROM rating_packs),
+  SELECT pack_key, string_split(regexp_replace(value, '[ \t\r\n]+$', ''), ' ') AS pieces FROM rating_packs),
 pieces AS (
   SELECT pack_key, unnest(range(1, len(pieces) + 1)) AS position, unnest(pieces) AS rec FROM vals),
 parsed AS (

@@ -10,13 +10,15 @@ names the folder for these files; without it, each run gets a new one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.operators import matrices, recommend as rec, similarity as sim
 from tastegraph.operators.ranking import stable
-from tastegraph.operators.ratings import profile_rows
-from tastegraph.plans.recommend import load_profiles
+from tastegraph.operators.ratings import counted_ratings, profile_rows
+from tastegraph.plans.recommend import TOP_N, load_profiles, with_names
 from tastegraph.plans.similarity import pearson_all_pairs_from
 from tastegraph.session import read_table, run_folder
 from tastegraph.sinks.text import (
@@ -301,10 +303,10 @@ def similarity_file_recommendations(spark: SparkSession, data_dir: str,
 
 # -- recommendation from files -------------------------------------------------
 
-def files_to_recommendations(spark: SparkSession, data_dir: str,
-                             output: str | None = None) -> DataFrame:
+def files_to_recommendations(spark: SparkSession, data_dir: str, output: str | None = None,
+                             user_ids: Iterable[int] | None = None) -> DataFrame:
     """Uploaded rating files to ranked recommendations for the pooled
-    profiles: ingest, user vectors, co-occurrence, scoring.
+    profiles of the listeners ``user_ids`` (by default all): ingest, user vectors, co-occurrence, scoring.
 
     Stores the quarantine, the user vector lines, the co-occurrence lines
     and the recommendations in position order; returns the recommendations.
@@ -322,7 +324,7 @@ def files_to_recommendations(spark: SparkSession, data_dir: str,
     write_lines(rows.select("item_a", cells_line(F.col("item_a"), F.col("entries"), "\t",
                                                  "item_b", "weight").alias("line")),
                 f"{out}/cooccurrence_lines", order=[F.col("item_a").cast("string")])
-    profile = profile_rows(load_profiles(spark, data_dir))
+    profile = profile_rows(load_profiles(spark, data_dir), user_ids)
     ranked = rec.rank_ascending(rec.recommend_from_cells(weights, profile))
     write_table(ranked.select("artist_id", "score", "position"), f"{out}/recommendations")
     result = spark.read.parquet(f"{out}/recommendations")
@@ -332,6 +334,37 @@ def files_to_recommendations(spark: SparkSession, data_dir: str,
     return result
 
 
+def all_ratings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The ratings of the log, of uploaded and packed records and of both kinds
+    of stored vectors in one table; what can't be read goes to ``quarantine``."""
+    columns = ["user_id", "artist_id", "rating"]
+    log = counted_ratings(read_table(spark, data_dir, "ratings")).select(columns)
+    found = log.unionByName(_valid_file_ratings(spark, data_dir, f"{out}/rating_lines").select(columns)).unionByName(
+        _valid_pack_ratings(spark, data_dir, f"{out}/rating_packs"))
+    for name, parse in (("user_vector_lines", parse_user_vector_lines), ("artist_vector_lines", parse_artist_vector_lines)):
+        cells, bad = parse(_lines(spark, data_dir, name))
+        write_table(bad, f"{out}/{name}/quarantine")
+        found = found.unionByName(cells.select(columns))
+    return found
+
+
+def refresh_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N,
+                            output: str | None = None) -> DataFrame:
+    """One model from the ratings of all sources, and from it the ``n`` best
+    artists by name for every profiled listener.
+
+    Stores the model in ``cooccurrence`` for later scoring, the lists in
+    ``recommendations``, and a quarantine for each source.
+    """
+    out = run_folder(spark, "refresh_recommendations", output)
+    write_table(matrices.cooccurrence(stable(all_ratings(spark, data_dir, out))), f"{out}/cooccurrence")
+    profiles = profile_rows(load_profiles(spark, data_dir))
+    scores = rec.recommend_per_user(spark.read.parquet(f"{out}/cooccurrence"), profiles)
+    best = with_names(rec.best_first_per_user(scores, n), read_table(spark, data_dir, "artists"))
+    write_table(best.select("user_id", "rank", "artist_id", "name", "score"), f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")
+
+
 def recommend_from_record_files(spark: SparkSession, model: str, profile: str, output: str) -> DataFrame:
     """Score the artists that a profile lacks, lowest score first, from two
     SequenceFiles.

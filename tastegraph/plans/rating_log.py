@@ -30,14 +30,19 @@ def latest_listeners(ratings: DataFrame) -> DataFrame:
     return ratings.join(F.broadcast(latest), "rated_at", "left_semi").select("user_id").distinct()
 
 
-def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def chosen_listeners(ratings: DataFrame, user_ids: Iterable[int] | None) -> Iterable[int] | DataFrame:
+    """The listeners ``user_ids``, who may be none at all, or the default ones."""
+    return latest_listeners(ratings) if user_ids is None else user_ids
+
+
+def validate_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag every rating-log row with the reason it is unusable (or null).
 
     Writes the usable rows to a clean ratings table and the others, with
     their reason, to a quarantine table.
     """
     tagged = rt.validate_ratings(load_ratings(spark, data_dir))
-    out = run_folder(spark, "validate_ratings")
+    out = run_folder(spark, "validate_ratings", output)
     write_table(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
     write_table(tagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     return tagged
@@ -53,7 +58,7 @@ def user_profile(spark: SparkSession, data_dir: str,
     """The pooled profile (artist, rating) of the listeners ``user_ids``; by
     default of those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    return rt.user_profile(ratings, user_ids or latest_listeners(ratings))
+    return rt.user_profile(ratings, chosen_listeners(ratings, user_ids))
 
 
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

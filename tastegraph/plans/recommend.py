@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tastegraph.operators import matrices, ratings as rt, recommend as rec, similarity as sim
 from tastegraph.operators.ranking import stable
-from tastegraph.operators.skew import salted_join
-from tastegraph.plans.rating_log import latest_listeners, load_ratings
+from tastegraph.operators.skew import hot_keys, salted_join
+from tastegraph.plans.rating_log import chosen_listeners, load_ratings
 from tastegraph.session import read_table, run_folder
 from tastegraph.sinks.text import write_lines
 from tastegraph.sources.vector_lines import latest_matrix_cells
@@ -49,7 +49,7 @@ def recommend_from_ratings(spark: SparkSession, data_dir: str,
     """Raw rating log to ranked recommendations for the listeners ``user_ids``
     in one job; by default for those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    return rec.rank_ascending(ratings_recommendations(ratings, user_ids or latest_listeners(ratings)))
+    return rec.rank_ascending(ratings_recommendations(ratings, chosen_listeners(ratings, user_ids)))
 
 
 def top_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N,
@@ -57,7 +57,7 @@ def top_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N,
     """The ``n`` best co-occurrence recommendations for the listeners
     ``user_ids``; by default for those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    return rec.best_first(ratings_recommendations(ratings, user_ids or latest_listeners(ratings)), n)
+    return rec.best_first(ratings_recommendations(ratings, chosen_listeners(ratings, user_ids)), n)
 
 
 def top_n_from_ratings(ratings: DataFrame, n: int, listeners: DataFrame | None = None) -> DataFrame:
@@ -99,8 +99,10 @@ def similarity_scores(ratings: DataFrame, profile: DataFrame, by_user: bool) ->
     right = flagged.select("user_id", F.col("artist_id").alias("item_b"),
                            F.col("rating").alias("rating_b"), "in_profile")
     once = F.when(F.col("in_profile"), F.col("item_a") < F.col("item_b")).otherwise(True)
-    pairs = salted_join(left, right, "user_id", condition=once)
-    sims = matrices.mirror_triangle(sim.similarity_from_sums(sim.pair_sums(pairs)), "similarity")
+    # One count of the listeners' rows serves both sides.
+    pairs = salted_join(left, right, "user_id", condition=once, hot=hot_keys(cur, "user_id"))
+    sums = sim.pair_sums(pairs, sim.product_type(cur))
+    sims = matrices.mirror_triangle(sim.similarity_from_sums(sums), "similarity")
     cells = stable(sims.join(artists.select(F.col("artist_id").alias("item_a")), "item_a", "left_semi"))
     if by_user:
         return rec.recommend_per_user(cells, profile, value="similarity")
@@ -112,7 +114,7 @@ def recommend_by_similarity(spark: SparkSession, data_dir: str,
     """Unrated artists for the listeners ``user_ids``, weighted by Pearson
     similarity; by default for those who made the latest rating."""
     ratings = load_ratings(spark, data_dir)
-    profile = rt.user_profile(ratings, user_ids or latest_listeners(ratings))
+    profile = rt.user_profile(ratings, chosen_listeners(ratings, user_ids))
     return similarity_scores(ratings, profile, by_user=False).select("artist_id", "score")
 
 
@@ -125,33 +127,38 @@ def similarity_top_n_per_user(spark: SparkSession, data_dir: str, n: int = TOP_N
 
 
 # -- stored co-occurrence model (matrix lines) --------------------------------
+# These jobs pool the profiles of the listeners ``user_ids``, by default all.
 
-def profile_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_matrix_rows(spark: SparkSession, data_dir: str,
+                        user_ids: Iterable[int] | None = None) -> DataFrame:
     """The stored model's cells of the artists the pooled profile rated."""
-    profile = rt.profile_rows(load_profiles(spark, data_dir))
+    profile = rt.profile_rows(load_profiles(spark, data_dir), user_ids)
     return rec.profile_matrix_rows(load_model_cells(spark, data_dir), profile).select(
         "item_a", "position", "item_b", "weight")
 
 
-def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_contributions(spark: SparkSession, data_dir: str,
+                        user_ids: Iterable[int] | None = None) -> DataFrame:
     """``rating × weight`` for every profile row and model cell of its artist."""
-    profile = rt.profile_rows(load_profiles(spark, data_dir))
+    profile = rt.profile_rows(load_profiles(spark, data_dir), user_ids)
     return rec.score_contributions(load_model_cells(spark, data_dir), profile)
 
 
-def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_scores(spark: SparkSession, data_dir: str,
+                     user_ids: Iterable[int] | None = None) -> DataFrame:
     """Summed contributions per candidate, profile artists included."""
-    profile = rt.profile_rows(load_profiles(spark, data_dir))
+    profile = rt.profile_rows(load_profiles(spark, data_dir), user_ids)
     return rec.candidate_scores(load_model_cells(spark, data_dir), profile)
 
 
-def recommend_from_matrix_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_matrix_file(spark: SparkSession, data_dir: str, output: str | None = None,
+                               user_ids: Iterable[int] | None = None) -> DataFrame:
     """Score unrated artists for the pooled profile against the stored model;
     writes one ``artist⇥score`` line per artist, lowest score first."""
-    profile = rt.profile_rows(load_profiles(spark, data_dir))
+    profile = rt.profile_rows(load_profiles(spark, data_dir), user_ids)
     ranked = rec.rank_ascending(rec.recommend_from_cells(load_model_cells(spark, data_dir),
                                                          profile))
-    out = run_folder(spark, "recommend_from_matrix_file")
+    out = run_folder(spark, "recommend_from_matrix_file", output)
     write_lines(ranked, f"{out}/recommendations",
                 F.concat_ws("\t", F.col("artist_id").cast("string"), F.col("score").cast("string")),
                 order=[F.col("position")])
@@ -168,3 +175,27 @@ def recommend_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_recommendations_per_user(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Each profiled listener's ``n`` best recommendations from the stored model."""
     return rec.best_first_per_user(recommend_per_user(spark, data_dir), n)
+
+
+def with_names(df: DataFrame, artists: DataFrame, key: str = "artist_id") -> DataFrame:
+    """``df`` with the catalogue ``name`` of each artist, null if it has none."""
+    return df.join(artists.select(F.col("artist_id").alias(key), "name"), key, "left")
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """Each profiled listener's ``n`` best recommendations by name, and which of
+    their own artists led to each, by how much."""
+    artists, profiles = read_table(spark, data_dir, "artists"), rt.profile_rows(load_profiles(spark, data_dir))
+    cells = stable(load_model_cells(spark, data_dir))
+    listed = stable(rec.best_first_per_user(rec.recommend_per_user(cells, profiles), n))
+    explained = rec.explain_scores(listed, cells, profiles)
+    # Names are looked up for the reasons' artists alone and put back in order.
+    reasons = with_names(explained.select("user_id", "rank", F.posexplode("reasons").alias("place", "reason"))
+                         .select("user_id", "rank", "place", "reason.*"), artists)
+    named = reasons.groupBy("user_id", "rank").agg(F.array_sort(F.collect_list(
+        F.struct("place", "artist_id", "name", "contribution"))).alias("named"))
+    dropped_place = F.transform("named", lambda r: F.struct(r["artist_id"].alias("artist_id"), r["name"].alias("name"),
+                                                            r["contribution"].alias("contribution")))
+    return (with_names(listed, artists).join(named, ["user_id", "rank"], "left").select(
+        "user_id", "rank", "artist_id", "name", "score", F.coalesce(dropped_place, F.array().cast(
+            "array<struct<artist_id:bigint,name:string,contribution:bigint>>")).alias("reasons")))
