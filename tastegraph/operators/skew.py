@@ -31,9 +31,9 @@ def hot_keys(df: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame
 
 
 def block_pairs(left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS,
-                hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame] | None:
     """Both sides with the blocks ``__i`` (of the left) and ``__j`` (of the
-    right) in which their rows meet.
+    right) in which their rows meet; None if no key is hot.
 
     A row lies in one block of its own side, given by a hash of the row, and is
     copied to each block of the other side.
@@ -44,8 +44,11 @@ def block_pairs(left: DataFrame, right: DataFrame, key: str, block_rows: int = B
         one = F.lit(1)
         sizes = (hot_keys(left, key, block_rows).select(key, F.col("__blocks").alias("__left"), one.alias("__right"))
                  .unionByName(hot_keys(right, key, block_rows)
-                              .select(key, one.alias("__left"), F.col("__blocks").alias("__right")))
-                 .groupBy(key).agg(F.max("__left").alias("__left"), F.max("__right").alias("__right")))
+                              .select(key, one.alias("__left"), F.col("__blocks").alias("__right"))))
+    if sizes.isEmpty():
+        return None
+    if hot is None:
+        sizes = sizes.groupBy(key).agg(F.max("__left").alias("__left"), F.max("__right").alias("__right"))
 
     def dealt(side: DataFrame, own: str, own_block: str, other: str, other_block: str) -> DataFrame:
         row = F.xxhash64(*(c for c in side.columns if c != key))
@@ -63,8 +66,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, condition: Column |
     The sides have no column in common but ``key``, which the result has once.
     ``condition`` is an extra predicate over the columns of both. When a table
     is joined with itself, ``hot`` gives its ``hot_keys``; otherwise the rows
-    of both sides are counted.
+    of both sides are counted. Without hot keys, this is a plain join.
     """
-    a, b = block_pairs(left, right, key, block_rows, hot)
-    joined = a.join(b, [key, "__i", "__j"]).drop("__i", "__j")
+    blocks = block_pairs(left, right, key, block_rows, hot)
+    if blocks is None:
+        joined = left.join(right, key)
+    else:
+        joined = blocks[0].join(blocks[1], [key, "__i", "__j"]).drop("__i", "__j")
     return joined if condition is None else joined.where(condition)
