@@ -101,9 +101,11 @@ def scan_versions(versions: DataFrame, ledger: str, id_col: str = "doc_id", text
     unseen = stable(paths.groupBy("blob").agg(F.min("row").alias("row"))
                     .select("blob", "row", F.explode(versioned).alias("v")).select("row", "blob", "v.*")
                     .join(spark.read.parquet(ledger), pair, "left_anti"))
-    # One row stands for all that share a text; only its text is read again.
+    # One row stands for all that share a text; only its text is read again. The
+    # hash of a row is short, so another row may have it, but not the same blob.
     pending = unseen.groupBy("row", "blob").agg(F.collect_set("kind").alias("kinds"))
-    found = _find(versions.select(row, text).join(pending, "row").select("blob", "kinds", "text"), rules)
+    again = versions.select(row, text).join(pending, "row").where(F.sha2("text", 256) == F.col("blob"))
+    found = _find(again.select("blob", "kinds", "text"), rules)
     (unseen.join(found, ["blob", "kind"], "left")
      .select(*pair, F.coalesce("spans", F.array().cast(SPANS)).alias("spans")).write.mode("append").parquet(ledger))
 
