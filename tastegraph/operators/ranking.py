@@ -92,3 +92,23 @@ def top_n_per_group(df: DataFrame, group: str, order: list[Column], n: int,
     w = Window.partitionBy(group).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col(rank_col) <= n)
+
+
+def top_n_near_ties(df: DataFrame, group: str, score: str, key: str, n: int, tolerance: float,
+                    rank_col: str = "rank") -> DataFrame:
+    """The ``n`` rows of every group with the highest ``score``, ranked from 1,
+    where scores that are almost equal count as tied and go by the smaller ``key``.
+
+    In score order, a new tie starts where the distance to the score before
+    exceeds ``tolerance``. So no border can part two scores that are close.
+    """
+    # Before the shuffle, each task drops rows beyond n + 1 coarse steps of its
+    # scores. Only a tie of a billion different scores could reach further.
+    step = F.floor(F.col(score) / (tolerance * (1 << 30)))
+    steps = Window.partitionBy(group).orderBy(step.desc())
+    high = df.withColumn("__step", F.dense_rank().over(steps)).where(F.col("__step") <= n + 1)
+    by_score = Window.partitionBy(group).orderBy(F.col(score).desc())
+    far = F.coalesce(F.lag(score).over(by_score) - F.col(score) > tolerance, F.lit(True))
+    ties = (high.withColumn("__first", F.when(far, F.row_number().over(by_score)))
+            .withColumn("__tie", F.max("__first").over(by_score)).where(F.col("__tie") <= n))
+    return top_n_per_group(ties, group, [F.col("__tie"), F.col(key)], n, rank_col).drop("__step", "__first", "__tie")

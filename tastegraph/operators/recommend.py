@@ -8,11 +8,11 @@ similarities.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.matrices import rating_cells
-from tastegraph.operators.ranking import dense_index, top_n, top_n_per_group
+from tastegraph.operators.ranking import dense_index, top_n, top_n_near_ties, top_n_per_group
 from tastegraph.operators.skew import salted_join
 
 
@@ -104,22 +104,20 @@ def cooccurrence_scores(ratings: DataFrame, profile: DataFrame) -> DataFrame:
             .agg(F.sum(term).alias("score")))
 
 
-def best_first(scores: DataFrame, n: int, key: str = "artist_id",
-               tie_digits: int | None = None) -> DataFrame:
+def best_first(scores: DataFrame, n: int, key: str = "artist_id") -> DataFrame:
     """The ``n`` best candidates, ties to the smaller id, ranked from 1."""
-    return top_n(scores, _best_order(key, tie_digits), n).select("rank", key, "score")
+    return top_n(scores, [F.col("score").desc(), F.col(key).asc()], n).select("rank", key, "score")
 
 
 def best_first_per_user(scores: DataFrame, n: int, key: str = "artist_id",
-                        tie_digits: int | None = None) -> DataFrame:
-    """Each listener's ``n`` best candidates, ranked from 1."""
-    return top_n_per_group(scores, "user_id", _best_order(key, tie_digits), n).select(
-        "user_id", "rank", key, "score")
-
-
-def _best_order(key: str, tie_digits: int | None) -> list[Column]:
-    score = F.col("score") if tie_digits is None else F.round("score", tie_digits)
-    return [score.desc(), F.col(key).asc()]
+                        tolerance: float | None = None) -> DataFrame:
+    """Each listener's ``n`` best candidates, ranked from 1, ties to the smaller
+    id. Scores at most ``tolerance`` apart are tied too."""
+    if tolerance is None:
+        best = top_n_per_group(scores, "user_id", [F.col("score").desc(), F.col(key).asc()], n)
+    else:
+        best = top_n_near_ties(scores, "user_id", "score", key, n, tolerance)
+    return best.select("user_id", "rank", key, "score")
 
 
 def explain_scores(listed: DataFrame, cells: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from tastegraph.functions import centred_moments, guarded_pearson
 from tastegraph.operators.matrices import mirror_triangle
+from tastegraph.operators.ranking import top_n_near_ties
 from tastegraph.operators.skew import hot_keys, salted_join
 
 
@@ -134,20 +135,12 @@ def similarity_rows(current: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("item_b", "similarity"))).alias("entries"))
 
 
-# Similarities closer than this are treated as tied, and the tie goes to
-# the smaller partner id.
-SIMILARITY_TIE = 12
+# Similarities at most this far apart are tied, and the tie goes to the
+# smaller partner id.
+SIMILARITY_TIE = 1e-12
 
 
 def item_neighbours_top_k(current: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most similar co-rated partners of each artist, best first.
-
-    ``row_number() <= k`` is planned as a window group limit, which keeps only
-    ``k`` rows per artist in each task before the shuffle.
-    """
-    sims = mirrored_similarity(current)
-    w = Window.partitionBy("item_a").orderBy(
-        F.round("similarity", SIMILARITY_TIE).desc(), F.col("item_b").asc())
-    ranked = sims.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select(
-        "item_a", F.col("rank").cast("bigint").alias("rank"), "item_b", "similarity")
+    """The ``k`` most similar co-rated partners of each artist, best first."""
+    ranked = top_n_near_ties(mirrored_similarity(current), "item_a", "similarity", "item_b", k, SIMILARITY_TIE)
+    return ranked.select("item_a", "rank", "item_b", "similarity")

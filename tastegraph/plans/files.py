@@ -19,7 +19,7 @@ from tastegraph.operators import matrices, recommend as rec, similarity as sim
 from tastegraph.operators.ranking import stable
 from tastegraph.operators.ratings import counted_ratings, profile_rows
 from tastegraph.plans.recommend import TOP_N, load_profiles, with_names
-from tastegraph.plans.similarity import pearson_all_pairs_from
+from tastegraph.plans.similarity import pearson_all_pairs_from, sparse_similarity
 from tastegraph.session import read_table, run_folder
 from tastegraph.sinks.text import (
     cells_line,
@@ -254,51 +254,72 @@ def user_vectors_to_pearson_pairs(spark: SparkSession, data_dir: str,
     return sims
 
 
-def _pearson_rows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """All-pairs similarity from artist vector lines; writes the quarantine
-    and the similarity rows under ``out`` and returns the pairs."""
+def _artist_line_ratings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Current ratings from the artist vector lines; malformed ones are
+    quarantined under ``out``."""
     cells, bad = parse_artist_vector_lines(_lines(spark, data_dir, "artist_vector_lines"))
     write_table(bad.select("line_id"), f"{out}/quarantine")
     last = F.max(F.struct("line_id", "position", "rating"))
-    cur = (cells.groupBy("artist_id", "user_id").agg(last.alias("l"))
-           .select("user_id", "artist_id", F.col("l.rating").alias("rating")))
-    result = stable(pearson_all_pairs_from(cur, order=F.col("item").cast("string")))
-    rows = (result.groupBy("item_a")
+    return (cells.groupBy("artist_id", "user_id").agg(last.alias("l"))
+            .select("user_id", "artist_id", F.col("l.rating").alias("rating")))
+
+
+def _write_similarity_rows(pairs: DataFrame, path: str) -> None:
+    """One line per artist with its pairs, ids compared as text."""
+    rows = (pairs.groupBy("item_a")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("item_b").cast("string").alias("k"),
                                                       "item_b", "similarity"))).alias("cells")))
     text = cells_line(F.col("item_a"), F.col("cells"), " ", "item_b", "similarity")
-    write_lines(rows, f"{out}/rows", text, order=[F.col("item_a").cast("string")])
-    return result
+    write_lines(rows, path, text, order=[F.col("item_a").cast("string")])
 
 
 def item_vectors_to_pearson_rows(spark: SparkSession, data_dir: str,
                                  output: str | None = None) -> DataFrame:
     """Pearson similarity of every artist pair (ids compared as text) from
     stored artist vector lines, written as one line per artist."""
-    return _pearson_rows(spark, data_dir, run_folder(spark, "item_vectors_to_pearson_rows", output))
+    out = run_folder(spark, "item_vectors_to_pearson_rows", output)
+    result = stable(pearson_all_pairs_from(_artist_line_ratings(spark, data_dir, out), order=F.col("item").cast("string")))
+    _write_similarity_rows(result, f"{out}/rows")
+    return result
+
+
+def recommend_from_similarity_rows(lines: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Score a profile against stored similarity rows, one triangle of the
+    matrix with or without its zeros; also returns the malformed lines.
+
+    Every profile row (a, r) adds ``r · s(a, b)`` to each artist ``b`` of the
+    rows outside the profile. Pairs that aren't stored have similarity 0, so all
+    these artists get a score if the rows know any profile artist.
+    """
+    cells, bad = parse_similarity_lines(lines)
+    cells = stable(cells.select("item_a", "item_b", "similarity"))
+    both = cells.unionByName(cells.where(F.col("item_a") != F.col("item_b")).select(
+        F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "similarity"))
+    catalogue = both.select(F.col("item_a").alias("artist_id")).distinct()
+    scores = rec.recommend_from_cells(both.where("similarity <> 0"), profile, value="similarity")
+    if catalogue.join(profile, "artist_id", "left_semi").isEmpty():
+        return scores, bad
+    return rec.exclude_rated(catalogue, profile).join(scores, "artist_id", "left").select(
+        "artist_id", F.coalesce("score", F.lit(0.0)).alias("score")), bad
 
 
 def similarity_file_recommendations(spark: SparkSession, data_dir: str,
                                     output: str | None = None) -> DataFrame:
-    """Score the pooled profiles against stored similarity rows.
-
-    The similarity rows are the text the all-pairs job writes from the
-    artist vector lines (one triangle, ids compared as text). They are read
-    back, mirrored to both directions (the diagonal once), and every profile
-    row (a, r) adds ``r · s(a, b)`` to each neighbour ``b`` outside the
-    profile. Zero similarities count, so every catalogue artist outside the
-    profile that shares a row with a profile artist is scored.
+    """Score the pooled profiles against similarity rows stored as text.
+
+    The rows come from the artist vector lines and leave out zero similarities,
+    so they grow with the pairs that share listeners, not with all pairs.
     """
     out = run_folder(spark, "similarity_file_recommendations", output)
-    _pearson_rows(spark, data_dir, out)
-    lines = with_line_ids(read_text_lines(spark, f"{out}/rows"))
-    cells, bad = parse_similarity_lines(lines)
+    pairs = sparse_similarity(stable(_artist_line_ratings(spark, data_dir, out)))
+    swap = F.col("item_a").cast("string") > F.col("item_b").cast("string")
+    _write_similarity_rows(pairs.select(F.when(swap, F.col("item_b")).otherwise(F.col("item_a")).alias("item_a"),
+                                        F.when(swap, F.col("item_a")).otherwise(F.col("item_b")).alias("item_b"),
+                                        "similarity"), f"{out}/rows")
+    scores, bad = recommend_from_similarity_rows(with_line_ids(read_text_lines(spark, f"{out}/rows")),
+                                                 profile_rows(load_profiles(spark, data_dir)))
     write_table(bad, f"{out}/quarantine_rows")
-    both = cells.select("item_a", "item_b", "similarity").unionByName(
-        cells.where(F.col("item_a") != F.col("item_b"))
-        .select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "similarity"))
-    profile = profile_rows(load_profiles(spark, data_dir))
-    return rec.recommend_from_cells(both, profile, value="similarity").select("artist_id", "score")
+    return scores.select("artist_id", "score")
 
 
 # -- recommendation from files -------------------------------------------------

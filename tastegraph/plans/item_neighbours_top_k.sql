@@ -14,8 +14,9 @@ sims AS (
   FROM moments),
 mirrored AS (SELECT item_a, item_b, similarity FROM sims
              UNION ALL SELECT item_b, item_a, similarity FROM sims),
-ranked AS (
-  SELECT item_a, item_b, similarity,
-         row_number() OVER (PARTITION BY item_a ORDER BY round(similarity, 12) DESC, item_b) AS rank
-  FROM mirrored)
+gaps AS (
+  SELECT *, CASE WHEN lag(similarity) OVER (PARTITION BY item_a ORDER BY similarity DESC) - similarity <= 1e-12 THEN 0 ELSE 1 END AS starts
+  FROM mirrored),
+ties AS (SELECT *, sum(starts) OVER (PARTITION BY item_a ORDER BY similarity DESC) AS tie FROM gaps),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_a ORDER BY tie, item_b) AS rank FROM ties)
 SELECT item_a, CAST(rank AS BIGINT) AS rank, item_b, similarity FROM ranked WHERE rank <= 20

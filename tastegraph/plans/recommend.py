@@ -22,8 +22,8 @@ from tastegraph.sinks.text import write_lines
 from tastegraph.sources.vector_lines import latest_matrix_cells
 
 TOP_N = 10
-# Scores within 1e-9 of each other count as tied for similarity-weighted lists.
-SCORE_TIE_DIGITS = 9
+# Similarity-weighted scores at most this far apart count as tied.
+SCORE_TIE = 1e-9
 
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def similarity_top_n_per_user(spark: SparkSession, data_dir: str, n: int = TOP_N
     ratings = load_ratings(spark, data_dir)
     profiles = rt.profile_rows(load_profiles(spark, data_dir))
     scores = similarity_scores(ratings, profiles, by_user=True)
-    return rec.best_first_per_user(scores, n, tie_digits=SCORE_TIE_DIGITS)
+    return rec.best_first_per_user(scores, n, tolerance=SCORE_TIE)
 
 
 # -- stored co-occurrence model (matrix lines) --------------------------------
