@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.operators import matrices, ratings as rt, recommend as rec, similarity as sim
+from tastegraph.operators.bounded_search import top_n_by_bounds
 from tastegraph.operators.ranking import stable
 from tastegraph.operators.skew import hot_keys, salted_join
 from tastegraph.plans.rating_log import chosen_listeners, load_ratings
@@ -64,15 +65,15 @@ def top_n_from_ratings(ratings: DataFrame, n: int, listeners: DataFrame | None =
     """The ``n`` best unrated artists of each listener, or of the ``listeners``
     given, by co-occurrence over all ``ratings``.
 
-    ``W`` is materialised once (it is catalogue-sized) and checkpointed, then
-    each listener's rows are multiplied with it; a window group limit keeps
-    ``n`` rows per listener.
+    ``W`` is materialised once (it is catalogue-sized) and checkpointed. Nearly
+    all artists share some listener, so most candidates of a listener can't enter
+    the list; the search leaves out blocks of them.
     """
     cells = stable(matrices.cooccurrence(ratings))
     profiles = rt.counted_ratings(ratings).select("user_id", "artist_id", "rating")
     if listeners is not None:
         profiles = rt.in_listener_set(profiles, listeners)
-    return rec.best_first_per_user(rec.recommend_per_user(cells, profiles), n)
+    return top_n_by_bounds(cells, profiles, n)
 
 
 def top_n_all_users(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
