@@ -87,19 +87,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_c
                                 words(F.col(item_text_col)).alias("words")).where(F.size("words") > 0))
     size = F.least(F.size("words"), F.lit(window))
     lengths = sorted(r[0] for r in tests.select(size).distinct().collect())  # at most `window` numbers
-    row = F.xxhash64(F.col(id_col), F.col(text_col)).alias("row")
-    texts = docs.select(row, F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    # The hash alone is short: among very many documents, two may share it.
+    row = F.struct(F.xxhash64(F.col(id_col), F.col(text_col)).alias("hash"), F.col(id_col).alias("id")).alias("row")
+    texts = docs.select(row, words(F.col(text_col)).alias("words"))
     if not lengths:
-        return texts.select("row", "id", F.size("words").alias("n_words")).distinct().select(
-            F.col("id").alias(id_col), F.col("n_words").cast("long"), F.lit(0).cast("long").alias("n_hit"),
+        return texts.select("row", F.size("words").alias("n_words")).distinct().select(
+            F.col("row.id").alias(id_col), F.col("n_words").cast("long"), F.lit(0).cast("long").alias("n_hit"),
             F.array().cast("array<string>").alias("items"))
     short = [n for n in lengths if n < window]
 
     known = stable(_fingerprints(tests, window, short).select(F.explode("prints").alias("print"))
                    .distinct().withColumn("known", F.lit(True)))
-    prints = (_fingerprints(texts, window, short).select("row", "id", F.size("words").alias("n_words"), "prints")
-              .select("row", "id", "n_words", F.explode_outer("prints").alias("print")))
-    marked = stable(prints.join(known, "print", "left").groupBy("row", "id", "n_words")
+    prints = (_fingerprints(texts, window, short).select("row", F.size("words").alias("n_words"), "prints")
+              .select("row", "n_words", F.explode_outer("prints").alias("print")))
+    marked = stable(prints.join(known, "print", "left").groupBy("row", "n_words")
                     .agg(F.coalesce(F.max("known"), F.lit(False)).alias("suspect")))
 
     passages = stable(tests.select("item", F.explode(_windows(lengths)).alias("w"), size.alias("whole"))
@@ -114,6 +115,6 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_c
     hit_items = (hits.select("row", "window").distinct().join(passages, "window")
                  .groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items")))
     return (marked.join(hit_words.join(hit_items, "row"), "row", "left")
-            .select(F.col("id").alias(id_col), F.col("n_words").cast("long"),
+            .select(F.col("row.id").alias(id_col), F.col("n_words").cast("long"),
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))

@@ -103,9 +103,10 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
         "doc_id", "start", "n_tokens", F.crc32("ids").cast("long").alias("ids_crc32"))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has credentials in its text."""
-    found = scan_versions(read_table(spark, data_dir, "documents"), run_folder(spark, "secret_ledger"))
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Where each document has credentials in its text. Texts that the folder
+    ``ledger`` knows from earlier runs aren't scanned again; by default it is new."""
+    found = scan_versions(read_table(spark, data_dir, "documents"), run_folder(spark, "secret_ledger", ledger))
 
     def number(kind: str) -> Column:
         return F.size(F.filter("findings", lambda s: s.kind == kind)).cast("long")

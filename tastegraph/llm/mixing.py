@@ -8,10 +8,12 @@ expected tokens of each domain meet its share of the mixture.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 from math import log
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -117,40 +119,54 @@ def domain_posteriors(evidence: DataFrame, labelled: DataFrame, domains: list[st
     return odds.select("row", "id", "tokens", *((F.col("odds")[i] / total).alias(f"p_{i}") for i in of))
 
 
-def fit_rates(members: DataFrame, shares: list[float], steps: int = 40, tolerance: float = 1e-4) -> Column:
+def fit_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-3) -> Column:
     """The sampling rate of each document, as an expression over ``members``.
 
     Projected gradient descent on the squared misses of the domains' expected
-    tokens, each divided by the domain's size, from a rate of 1 for all. The
-    gradient of a document depends only on its probabilities and on one miss
-    for each domain. So a step is one aggregate, only its few sums reach the
-    driver, and a document's rate follows from the misses of all steps.
-
-    The mixture is as large as the domain with the largest share allows
-    without repeats.
+    tokens, from a rate of 1 for all. The gradient of a document depends only on
+    its probabilities and on one number for each domain. These are scaled by how
+    much the domains overlap among the documents in use, so a few steps are
+    enough. A step is one aggregate, only its few sums reach the driver, and a
+    document's rate follows from the numbers of all steps.
+
+    It ends when every domain is within ``tolerance`` of its goal, or when steps
+    no longer help; then a warning tells what is missed. The mixture is as large
+    as the domain with the largest share allows without repeats.
     """
     of = range(len(shares))
 
-    def rate(misses: list[list[float]]) -> Column:
-        if not misses:
+    def rate(steps: list[list[float]]) -> Column:
+        if not steps:
             return F.lit(1.0)
-        return F.aggregate(F.array(*(F.array(*map(F.lit, m)) for m in misses)), F.lit(1.0), lambda r, miss: F.greatest(
-            F.lit(0.0), r - reduce(Column.__add__, (F.col(f"p_{i}") * miss[i] for i in of))))
-
-    misses: list[list[float]] = []
-    have = goal = last = None
-    while len(misses) < steps:
-        row = members.agg(*(F.sum(F.col(f"p_{i}") * F.col("tokens") * rate(misses)) for i in of)).first()
-        now = [x or 0.0 for x in row]
-        if have is None:
-            have = last = now
-            most = max(of, key=lambda i: shares[i])
-            goal = [s * have[most] / shares[most] for s in shares]
-        elif max(abs(a - b) for a, b in zip(now, last)) <= tolerance * sum(goal):
+        return F.aggregate(F.array(*(F.array(*map(F.lit, s)) for s in steps)), F.lit(1.0), lambda r, step: F.greatest(
+            F.lit(0.0), r - reduce(Column.__add__, (F.col(f"p_{i}") * step[i] for i in of))))
+
+    def sums(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """The domains' expected tokens, and those that each two share in documents in use."""
+        rated = members.withColumn("rate", rate(steps))
+        used = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
+        row = rated.agg(*(F.sum(F.col(f"p_{i}") * F.col("tokens") * F.col("rate")) for i in of),
+                        *(F.sum(F.col(f"p_{i}") * F.col(f"p_{j}") * used) for i in of for j in of)).first()
+        found = np.array([x or 0.0 for x in row])
+        return found[:len(shares)], found[len(shares):].reshape(len(shares), -1)
+
+    steps: list[list[float]] = []
+    now, overlap = sums(steps)
+    most = max(of, key=lambda i: shares[i])
+    goal = np.array(shares) * now[most] / shares[most]
+    size = np.maximum(goal, 1.0)
+    part = 1.0
+    while (miss := np.abs((now - goal) / size).max()) > tolerance:
+        tried = [*steps, (part * (np.linalg.pinv(overlap) @ (now - goal))).tolist()]
+        then, shared = sums(tried)
+        if np.abs((then - goal) / size).max() < 0.99 * miss:
+            steps, now, overlap, part = tried, then, shared, 1.0
+        elif part > 0.1:
+            part /= 2  # rates that stopped at 0 made the step too long
+        else:
+            warnings.warn(f"a domain misses its share of the mixture by {miss:.1%}", stacklevel=2)
             break
-        last = now
-        misses.append([(n - g) / h if h else 0.0 for n, g, h in zip(now, goal, have)])
-    return rate(misses)
+    return rate(steps)
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], id_col: str = "doc_id",

@@ -9,11 +9,12 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tastegraph.llm.labelled import is_held_out
-from tastegraph.llm.mixing import mix_domains
+from tastegraph.llm.mixing import fit_rates, mix_domains
 from tastegraph.llm.preferences import format_preferences
 from tastegraph.llm.quality import score_quality, train_quality
 from tastegraph.llm.token_counts import count_tokens
@@ -151,3 +152,20 @@ def test_preference_pairs_give_back_both_conversations(spark):
         for turns, pieces in zip(plain, (r.chosen, r.rejected)):
             assert r.prompt + "".join(x.text for x in pieces) == render(turns)
             assert [x.learn for x in pieces] == [role == "assistant" for role, _ in turns[n:]]
+
+
+def test_soft_memberships_meet_small_shares(spark):
+    rng = random.Random(4)
+    rows = [(tokens, 1 - p - q, p, q) for tokens, p, q in (
+        (rng.randint(1, 900), 0.3 * rng.random(), 0.02 + 0.2 * rng.random() ** 4) for _ in range(3000))]
+    members = spark.createDataFrame(rows, "tokens long, p_0 double, p_1 double, p_2 double")
+    rated = members.withColumn("rate", fit_rates(members, [0.9, 0.07, 0.03])).collect()
+    assert min(r.rate for r in rated) >= 0
+    total = [sum(r[f"p_{i}"] * r.tokens * r.rate for r in rated) for i in range(3)]
+    assert [t / sum(total) for t in total] == pytest.approx([0.9, 0.07, 0.03], rel=0.01)
+
+
+def test_a_share_that_cannot_be_met_is_reported(spark):
+    members = spark.createDataFrame([(10, 1.0, 0.0)] * 5, "tokens long, p_0 double, p_1 double")
+    with pytest.warns(UserWarning, match="misses its share"):
+        assert {r[0] for r in members.select(fit_rates(members, [0.5, 0.5])).collect()} == {1.0}
