@@ -54,6 +54,28 @@ def test_search_by_bounds_reads_fewer_cells(spark, monkeypatch):
     assert sum(read) <= full / 4
 
 
+def test_only_scores_that_can_enter_a_list_leave_a_task(spark):
+    model = bounded_search.blocked_cells(spark.createDataFrame(
+        [(a, b, 1 + a * b % 97) for a in range(40) for b in range(300)], "item_a bigint, item_b bigint, weight bigint"), size=300)
+    weights = spark.createDataFrame([(u, (u + k) % 40, 3) for u in range(30) for k in range(4)],
+                                    "user_id bigint, item_a bigint, profile_weight bigint")
+    wanted = spark.createDataFrame([(u, 0) for u in range(30)], "user_id bigint, block int")
+    assert bounded_search.leading_scores(weights, model, wanted, 5, slices=3).count() == 30 * 5
+
+
+def test_lists_by_similarity_equal_the_full_ranking(spark):
+    rng = random.Random(5)
+    # Few different similarities, some a hair apart, so most scores are tied.
+    cells = spark.createDataFrame([(a, b, rng.choice([0.0, 0.5, 0.5 + 1e-13, 1.0, -1.0])) for a in range(30) for b in range(90)
+                                   if rng.random() < 0.5], "item_a bigint, item_b bigint, similarity double")
+    profiles = spark.createDataFrame([(u, rng.randrange(40), rng.randrange(3)) for u in range(25) for _ in range(1 + u % 4)],
+                                     "user_id bigint, artist_id bigint, rating bigint")
+    want = best_first_per_user(recommend_per_user(cells, profiles, "similarity"), 5, tolerance=1e-9)
+    got = bounded_search.top_n_by_similarity(cells, profiles, 5, 1e-9)
+    key = ["user_id", "rank", "artist_id"]
+    assert sorted(map(tuple, got.select(key).collect())) == sorted(map(tuple, want.select(key).collect()))
+
+
 def test_similarities_that_are_not_stored_are_zero(spark):
     lines = spark.createDataFrame([(1, "1 1,1.0\t2,0.5"), (2, "2 2,1.0"), (3, "3 3,0.0"), (4, "broken")], "line_id bigint, line string")
     profile = spark.createDataFrame([(1, 10), (8, 3)], "artist_id bigint, rating bigint")
