@@ -113,6 +113,15 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small_dir, job)
         assert bad not in plan
 
 
+def test_the_pair_grid_is_not_shuffled(spark):
+    from tastegraph.operators.grid import fill_grid
+    defined = spark.createDataFrame([(a, a, 1.0) for a in range(50)] + [(3, 7, 0.5)], "item_a bigint, item_b bigint, similarity double")
+    grid = fill_grid(defined, "similarity", 0.0)
+    assert grid.count() == 50 * 51 // 2 and grid.where("similarity <> 0").count() == 51
+    above = _plan(grid.groupBy("item_a").count()).split("Generate explode")[0]
+    assert "hashpartitioning" not in above
+
+
 def test_listener_filter_reaches_the_scan(spark, small_dir):
     ratings = rating_log.load_ratings(spark, small_dir)
     plan = _plan(rt.user_profile(ratings, [1, 2]))
