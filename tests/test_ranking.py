@@ -54,6 +54,25 @@ def test_search_by_bounds_reads_fewer_cells(spark, monkeypatch):
     assert sum(read) <= full / 4
 
 
+def test_a_block_is_copied_only_to_slices_of_its_listeners(spark, monkeypatch):
+    # Many listeners like the artist of the first block's candidates, only one the other artist.
+    cells = spark.createDataFrame([(1, b, 100) for b in range(2, 10)] + [(500, b, 1) for b in range(100, 400)],
+                                  "item_a bigint, item_b bigint, weight bigint")
+    profiles = spark.createDataFrame([(u, a, 1) for u in range(60) for a in (1, 500)], "user_id bigint, artist_id bigint, rating bigint")
+    read, plain = [], bounded_search.cells_read
+
+    def counted(*args):
+        found = stable(plain(*args))
+        read.append(found.count())
+        return found
+
+    monkeypatch.setattr(bounded_search, "cells_read", counted)
+    monkeypatch.setattr(bounded_search, "SLICE_RATINGS", 40)
+    assert bounded_search.top_n_by_bounds(cells, profiles.where("artist_id = 1 or user_id = 7"), 5, size=8).count() == 300
+    # The first block goes to every slice, the others to one at most.
+    assert sum(read) <= 4 * 8 + 300
+
+
 def test_only_scores_that_can_enter_a_list_leave_a_task(spark):
     model = bounded_search.blocked_cells(spark.createDataFrame(
         [(a, b, 1 + a * b % 97) for a in range(40) for b in range(300)], "item_a bigint, item_b bigint, weight bigint"), size=300)
