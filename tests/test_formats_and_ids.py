@@ -265,3 +265,22 @@ def test_stored_vector_lines_are_in_order_and_complete(spark, small_dir, scratch
         lines = [r.value for r in spark.read.text(f"{out}/lines").select(
             "value", "_metadata.file_name", F.monotonically_increasing_id().alias("at")).orderBy("file_name", "at").collect()]
         assert lines == [result[k] for k in sorted(result, key=order)]
+
+
+def test_a_long_list_of_targets_makes_no_pairs_of_targets(spark, monkeypatch):
+    from tastegraph.plans import ids as jobs
+
+    # Made-up names: one source lists 200 targets, another two of them.
+    edges = spark.createDataFrame([("long", f"t{i:03d}") for i in range(200)] + [("short", "t000"), ("short", "t001")],
+                                  "src string, dst string")
+    made, plain = [], jobs.cooccurrence
+
+    def counted(df):
+        found = plain(df)
+        made.append(found.count())
+        return found
+
+    monkeypatch.setattr(jobs, "cooccurrence", counted)
+    got = sorted(map(tuple, jobs.suggest_names(edges, 3).collect()))
+    assert got == [("short", 1, "t002", 2), ("short", 2, "t003", 2), ("short", 3, "t004", 2)]
+    assert sum(made) <= 4
