@@ -31,3 +31,12 @@ def test_pairs_are_formed_once_and_grouped_without_a_shuffle(spark, block_rows,
     sums = pairs.groupBy("item_a", "item_b").agg(F.sum("times"))
     before, after = (df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (pairs, sums))
     assert after <= before
+
+
+def test_a_popular_artist_is_spread_over_its_partners(spark):
+    # Made-up ratings: everybody rated artist 1 earlier, and now one artist of their own.
+    cells = spark.createDataFrame([(u, a, 5, a > 1) for u in range(150) for a in (1, 1000 + u)],
+                                  "user_id bigint, artist_id bigint, rating bigint, is_new boolean")
+    pairs = item_pairs(cells, ["rating", "is_new"], wanted="is_new")
+    assert pairs.count() == 150
+    assert pairs.groupBy("item_a").count().agg(F.max("count")).first()[0] == 1
