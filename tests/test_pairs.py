@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.operators import skew
+from tastegraph.operators.matrices import cooccurrence_triangle
 from tastegraph.operators.pairs import item_pairs
+from tastegraph.operators.recommend import cooccurrence_scores
 
 
 @pytest.mark.parametrize("block_rows", [3, 5000])
@@ -40,3 +44,15 @@ def test_a_popular_artist_is_spread_over_its_partners(spark):
     pairs = item_pairs(cells, ["rating", "is_new"], wanted="is_new")
     assert pairs.count() == 150
     assert pairs.groupBy("item_a").count().agg(F.max("count")).first()[0] == 1
+
+
+@pytest.mark.parametrize("job", ["matrix", "scores"])
+def test_a_larger_log_is_grouped_in_more_partitions(spark, monkeypatch, job):
+    monkeypatch.setattr(skew, "PARTITION_ROWS", 10)
+    # Made-up ratings: 240 rows, for which the session's 8 partitions are too few.
+    ratings = spark.createDataFrame([(u, a, 5) for u in range(60) for a in range(u, u + 4)],
+                                    "user_id bigint, artist_id bigint, rating bigint")
+    df = (cooccurrence_triangle(ratings) if job == "matrix"
+          else cooccurrence_scores(ratings, ratings.where("user_id = 7").select("artist_id", "rating")))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+L, 24\)", plan)
