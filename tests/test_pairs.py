@@ -12,6 +12,7 @@ from tastegraph.operators import skew
 from tastegraph.operators.matrices import cooccurrence_triangle
 from tastegraph.operators.pairs import item_pairs
 from tastegraph.operators.recommend import cooccurrence_scores
+from tastegraph.plans.similarity import pair_totals
 
 
 @pytest.mark.parametrize("block_rows", [3, 5000])
@@ -56,3 +57,9 @@ def test_a_larger_log_is_grouped_in_more_partitions(spark, monkeypatch, job):
           else cooccurrence_scores(ratings, ratings.where("user_id = 7").select("artist_id", "rating")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(user_id#\d+L, 24\)", plan)
+
+
+def test_the_log_is_shuffled_once_for_its_pairs(spark, small_dir):
+    plan = pair_totals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ratings.parquet" in plan and "/tables/" not in plan
+    assert plan.count("hashpartitioning(user_id") == 1
